@@ -7,11 +7,19 @@ Queries whose result has no exact statement (approximate or streaming ones) have
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
+# A query may build on another one: ``{{price_decisions}}`` stands for that query's SQL.
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def reference_sql() -> dict[str, str]:
-    """Query name to SQL text, for every ``.sql`` file in the folder."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Query name to SQL text, for every ``.sql`` file in the folder, with includes expanded."""
+    raw = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+
+    def expand(text: str) -> str:
+        return _INCLUDE.sub(lambda m: "\n" + expand(raw[m.group(1)]) + "\n", text)
+
+    return {name: expand(text) for name, text in raw.items()}
