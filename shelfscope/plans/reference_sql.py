@@ -13,6 +13,8 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "sql"
 # A query may build on another one: ``{{price_decisions}}`` stands for that query's SQL.
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+# Files whose name starts with "_" are shared building blocks, not queries.
+# Files whose name starts with "_" are shared building blocks, not queries.
 
 
 def reference_sql() -> dict[str, str]:
@@ -22,4 +24,4 @@ def reference_sql() -> dict[str, str]:
     def expand(text: str) -> str:
         return _INCLUDE.sub(lambda m: "\n" + expand(raw[m.group(1)]) + "\n", text)
 
-    return {name: expand(text) for name, text in raw.items()}
+    return {name: expand(text) for name, text in raw.items() if not name.startswith("_")}
