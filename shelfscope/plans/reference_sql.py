@@ -14,7 +14,6 @@ SQL_DIR = Path(__file__).parent / "sql"
 # A query may build on another one: ``{{price_decisions}}`` stands for that query's SQL.
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 # Files whose name starts with "_" are shared building blocks, not queries.
-# Files whose name starts with "_" are shared building blocks, not queries.
 
 
 def reference_sql() -> dict[str, str]:
