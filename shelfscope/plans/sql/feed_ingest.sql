@@ -1,2 +1,2 @@
 -- The stored market snapshot: the delivered feed parsed into the 37 market columns.
-SELECT * FROM ({{parsed_feed}}) p
+SELECT * FROM ({{_parsed_feed}}) p

@@ -1,7 +1,7 @@
 -- Items added, dropped or re-priced in the feed against the snapshot (item padded to 5 on both sides).
 WITH n AS (
   SELECT division_nbr, CASE WHEN length(item_nbr) >= 5 THEN item_nbr ELSE lpad(item_nbr, 5, '0') END AS item_nbr,
-    MIN(final_all) AS low FROM ({{parsed_feed}}) p GROUP BY ALL
+    MIN(final_all) AS low FROM ({{_parsed_feed}}) p GROUP BY ALL
 ),
 o AS (
   SELECT division_nbr, CASE WHEN length(item_nbr) >= 5 THEN item_nbr ELSE lpad(item_nbr, 5, '0') END AS item_nbr,

@@ -1,2 +1,2 @@
 -- Clean and quarantined unit rows together, with reasons.
-SELECT * FROM ({{unit_validation_rows}}) v
+SELECT * FROM ({{_unit_validation_rows}}) v
