@@ -11,6 +11,7 @@ JOB_MODULES = (
     "shelfscope.plans.pricing_jobs",
     "shelfscope.plans.market_jobs",
     "shelfscope.plans.quality_jobs",
+    "shelfscope.plans.sketch_jobs",
     "shelfscope.plans.operator_jobs",
     "shelfscope.plans.output_jobs",
     "shelfscope.streaming.jobs",
