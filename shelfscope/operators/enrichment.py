@@ -4,6 +4,8 @@ Units grow with volume; every lookup is reference data that grows with the catal
 pruned to the columns used and de-duplicated before its join: the decision table keeps identical
 rows once, so identical lookup rows could only add copies that are removed at the end anyway.
 Lookups are broadcast when provably small, so the unit rows are not shuffled for these joins.
+Each join takes ``distinct_lookup=False`` to keep repeated lookup rows (and the rows they multiply)
+when it is used on its own.
 """
 
 from __future__ import annotations
@@ -84,29 +86,33 @@ def exclude_specials(units: DataFrame, approved: DataFrame) -> DataFrame:
     return units.join(special_keys(approved), SPECIAL_KEYS, "left_anti")
 
 
-def join_models(units: DataFrame, models: DataFrame) -> DataFrame:
+def join_models(units: DataFrame, models: DataFrame, distinct_lookup: bool = True) -> DataFrame:
     """Inner join to item models: adds ``model_nbr``; items without a model drop out."""
-    lookup = models.select(*ITEM_KEY, "model_nbr").distinct()
+    lookup = models.select(*ITEM_KEY, "model_nbr")
+    lookup = lookup.distinct() if distinct_lookup else lookup
     return units.join(bounded_broadcast(lookup), ITEM_KEY, "inner")
 
 
-def join_brands(units: DataFrame, hierarchy: DataFrame) -> DataFrame:
+def join_brands(units: DataFrame, hierarchy: DataFrame, distinct_lookup: bool = True) -> DataFrame:
     """Left join to the item hierarchy on division and item only: adds ``brand_nm``."""
-    lookup = hierarchy.select(*ITEM_KEY, "brand_nm").distinct()
+    lookup = hierarchy.select(*ITEM_KEY, "brand_nm")
+    lookup = lookup.distinct() if distinct_lookup else lookup
     return units.join(bounded_broadcast(lookup), ITEM_KEY, "left")
 
 
-def join_store_attributes(units: DataFrame, profiles: DataFrame) -> DataFrame:
+def join_store_attributes(units: DataFrame, profiles: DataFrame, distinct_lookup: bool = True) -> DataFrame:
     """Left join to store profiles: adds region, district, city, format and store group."""
     lookup = profiles.select(
         "store_nbr", "region", "district", "location_city_desc", "store_format", "store_group"
-    ).distinct()
+    )
+    lookup = lookup.distinct() if distinct_lookup else lookup
     return units.join(bounded_broadcast(lookup), "store_nbr", "left")
 
 
-def join_core_costs(units: DataFrame, costs: DataFrame) -> DataFrame:
+def join_core_costs(units: DataFrame, costs: DataFrame, distinct_lookup: bool = True) -> DataFrame:
     """Left join to core costs: adds ``core_cost``; an item with two costs gets two rows."""
-    lookup = costs.select(*ITEM_KEY, "core_cost").distinct()
+    lookup = costs.select(*ITEM_KEY, "core_cost")
+    lookup = lookup.distinct() if distinct_lookup else lookup
     return units.join(bounded_broadcast(lookup), ITEM_KEY, "left")
 
 
@@ -119,9 +125,10 @@ MARKET_FIELDS = [
 ]
 
 
-def join_market_prices(units: DataFrame, market: DataFrame) -> DataFrame:
+def join_market_prices(units: DataFrame, market: DataFrame, distinct_lookup: bool = True) -> DataFrame:
     """Inner join to the market snapshot: adds the market price, average, competitor prices and match details."""
-    lookup = market.select(*MARKET_FIELDS).distinct()
+    lookup = market.select(*MARKET_FIELDS)
+    lookup = lookup.distinct() if distinct_lookup else lookup
     return units.join(bounded_broadcast(lookup), ITEM_KEY, "inner")
 
 
