@@ -56,7 +56,7 @@ def store_allow_list(df: DataFrame, stores: Iterable[str] | DataFrame | None, co
         return df
     if isinstance(stores, DataFrame):
         ids = stores.select(F.col(stores.columns[0]).alias(column)).distinct()
-        return df.join(bounded_broadcast(ids), column, "left_semi")
+        return df.join(bounded_broadcast(ids), column, "left_semi").select(*df.columns)
     return df.where(F.col(column).isin(sorted(set(stores))))
 
 
