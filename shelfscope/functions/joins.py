@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,40 @@ from pyspark.sql import functions as F
 # short strings and doubles after column pruning), so this bounds a broadcast to tens of megabytes.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# Size checks already made, keyed by the lookup's plan and the files it reads. Rewritten data gets
+# new file names, so a cached answer never outlives the files it was measured on.
+_checked: dict[tuple, bool] = {}
+_lock = threading.Lock()
+
+
+def _check_key(lookup: DataFrame, max_rows: int) -> tuple | None:
+    try:
+        return lookup.semanticHash(), tuple(sorted(lookup.inputFiles())), max_rows
+    except Exception:
+        return None
+
+
+def fits_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``lookup`` holds at most ``max_rows`` rows.
+
+    The count runs over ``limit(max_rows + 1)``, so a huge table is never counted in full.
+    """
+    key = _check_key(lookup, max_rows)
+    if key is not None:
+        with _lock:
+            if key in _checked:
+                return _checked[key]
+    fits = lookup.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        with _lock:
+            _checked[key] = fits
+    return fits
+
 
 def bounded_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``lookup`` for broadcast only if it holds at most ``max_rows`` rows.
+    """Mark ``lookup`` for broadcast only if it provably holds at most ``max_rows`` rows.
 
-    The row count is checked with a bounded scan (``limit(max_rows + 1)``), so a huge table is never
-    counted in full. Above the bound the lookup is returned unmarked and Spark shuffles both sides on
-    the join keys, with adaptive execution splitting skewed keys.
+    Above the bound the lookup is returned unmarked: Spark then shuffles both sides on the join keys
+    (sort-merge join), and adaptive execution splits skewed key partitions at run time.
     """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup

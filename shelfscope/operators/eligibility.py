@@ -9,8 +9,6 @@ into the Parquet scan; the rule test is one OR of ANDs evaluated before any join
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,38 +58,55 @@ def store_allow_list(df: DataFrame, stores: Iterable[str] | DataFrame | None, co
     return df.where(F.col(column).isin(sorted(set(stores))))
 
 
-def rule_predicate(rule: CategoryRule) -> Column:
-    """The AND of one rule's tests."""
-    tests = [F.col("division_nbr") == F.lit(rule.division)]
+def _sql_list(values: Sequence[str]) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def rule_sql(rule: CategoryRule) -> str:
+    """One rule's tests as a SQL condition (AND of the given tests)."""
+    tests = [f"division_nbr = '{rule.division}'"]
     if rule.lines is not None:
-        tests.append(F.col("line_nbr").isin(list(rule.lines)))
+        tests.append(f"line_nbr IN ({_sql_list(rule.lines)})")
     if rule.sublines is not None:
-        tests.append(F.col("subline_nbr").isin(list(rule.sublines)))
+        tests.append(f"subline_nbr IN ({_sql_list(rule.sublines)})")
     if rule.classes is not None:
-        tests.append(F.col("class_nbr").isin(list(rule.classes)))
+        tests.append(f"class_nbr IN ({_sql_list(rule.classes)})")
     if rule.min_price is not None:
-        price = F.col("current_sell_price_amt")
-        tests.append(price > F.lit(rule.min_price) if rule.strict else price >= F.lit(rule.min_price))
-    return reduce(lambda a, b: a & b, tests)
+        tests.append(f"current_sell_price_amt {'>' if rule.strict else '>='} {float(rule.min_price)!r}D")
+    return "(" + " AND ".join(tests) + ")"
+
+
+def rule_predicate(rule: CategoryRule) -> Column:
+    """The AND of one rule's tests.
+
+    Rules are written as one SQL condition and parsed by Spark in a single call, which is far
+    cheaper to build than composing dozens of column objects one operator at a time.
+    """
+    return F.expr(rule_sql(rule))
 
 
 def rules_predicate(rules: Sequence[CategoryRule]) -> Column:
     """True when at least one rule holds; a row counts once however many rules match."""
-    return reduce(lambda a, b: a | b, [rule_predicate(r) for r in rules])
+    return F.expr(" OR ".join(rule_sql(r) for r in rules))
 
 
 def category_rule_filter(inventory: DataFrame, rules: Sequence[CategoryRule] = RULES_VARIANT_A) -> DataFrame:
     return inventory.where(rules_predicate(rules))
 
 
+def rule_hit_sql(rule: CategoryRule) -> str:
+    """The rule's condition with an unknown result read as false."""
+    return f"coalesce({rule_sql(rule)}, false)"
+
+
 def rule_flags(inventory: DataFrame, rules: Sequence[CategoryRule]) -> DataFrame:
     """Add ``first_rule`` (smallest matching rule number) and ``rule_count`` (how many match)."""
-    hits = [F.coalesce(rule_predicate(r), F.lit(False)) for r in rules]
-    first = F.when(hits[0], F.lit(rules[0].number))
-    for hit, rule in zip(hits[1:], rules[1:]):
-        first = first.when(hit, F.lit(rule.number))
-    count = reduce(lambda a, b: a + b, [h.cast("int") for h in hits])
-    return inventory.withColumns({"first_rule": first.cast("int"), "rule_count": count.cast("int")})
+    ordered = sorted(rules, key=lambda r: r.number)
+    first = "CASE " + " ".join(f"WHEN {rule_hit_sql(r)} THEN {r.number}" for r in ordered) + " END"
+    count = " + ".join(f"CAST({rule_hit_sql(r)} AS INT)" for r in ordered)
+    return inventory.withColumns(
+        {"first_rule": F.expr(f"CAST({first} AS INT)"), "rule_count": F.expr(f"CAST({count} AS INT)")}
+    )
 
 
 def eligible_rows(

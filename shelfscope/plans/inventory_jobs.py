@@ -211,17 +211,14 @@ def rule_coverage(
     """
     history = Tables(spark, tables_dir).inventory_history
     rows = elig.store_allow_list(history.where(elig.sellable_predicate()), store_ids)
-    hits = {r.number: F.coalesce(elig.rule_predicate(r), F.lit(False)) for r in rules}
-    count = None
-    for h in hits.values():
-        count = h.cast("int") if count is None else count + h.cast("int")
-    qty = F.col("on_hand_qty").cast("long")
+    hits = {r.number: elig.rule_hit_sql(r) for r in rules}
+    count = " + ".join(f"CAST({h} AS INT)" for h in hits.values())
     measures = []
     for n, h in hits.items():
         measures += [
-            F.sum(h.cast("long")).alias(f"r{n}_rows"),
-            F.sum(F.when(h, qty)).alias(f"r{n}_qty"),
-            F.sum((h & (count == 1)).cast("long")).alias(f"r{n}_only"),
+            F.expr(f"SUM(CAST({h} AS BIGINT))").alias(f"r{n}_rows"),
+            F.expr(f"SUM(CASE WHEN {h} THEN CAST(on_hand_qty AS BIGINT) END)").alias(f"r{n}_qty"),
+            F.expr(f"SUM(CAST({h} AND ({count}) = 1 AS BIGINT))").alias(f"r{n}_only"),
         ]
     per_day = rows.groupBy("create_dt").agg(*measures)
     stack = ", ".join(f"{n}, r{n}_rows, r{n}_qty, r{n}_only" for n in hits)

@@ -15,6 +15,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Skip capturing the Python call stack on every DataFrame call while plans are built.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
