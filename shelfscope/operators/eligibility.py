@@ -167,3 +167,45 @@ def eligible_inventory(
     rows = eligible_rows(history, day, rules, store_ids)
     joined = join_hierarchy_cost(join_stores(rows, stores), hierarchy)
     return inventory_totals(joined, ["create_dt"] if by_day else [])
+
+
+def rules_table(spark, rules: Sequence[CategoryRule] = RULES_VARIANT_A) -> DataFrame:
+    """The rules as data, one row per rule, for keeping rules in a table instead of code."""
+    rows = [
+        (r.number, r.division, list(r.lines) if r.lines is not None else None,
+         list(r.sublines) if r.sublines is not None else None,
+         list(r.classes) if r.classes is not None else None,
+         float(r.min_price) if r.min_price is not None else None, r.strict)
+        for r in rules
+    ]
+    schema = (
+        "rule_nbr int, rule_division string, rule_lines array<string>, rule_sublines array<string>, "
+        "rule_classes array<string>, min_price double, strict_price boolean"
+    )
+    return spark.createDataFrame(rows, schema)
+
+
+def category_rule_filter_by_table(inventory: DataFrame, rules: DataFrame) -> DataFrame:
+    """Keep a row, once, when any rule of a rules table matches it.
+
+    A semi join on the division with the remaining tests as its condition: the rules table is
+    broadcast (it is checked to be small), so the stock rows are not shuffled, and a row matched by
+    several rules is still kept once.
+    """
+    r = bounded_broadcast(rules)
+
+    def listed(values: str, column: str) -> Column:
+        return F.col(values).isNull() | F.coalesce(F.array_contains(F.col(values), F.col(column)), F.lit(False))
+
+    price = F.col("current_sell_price_amt")
+    price_ok = F.col("min_price").isNull() | F.when(F.col("strict_price"), price > F.col("min_price")).otherwise(
+        price >= F.col("min_price")
+    )
+    cond = (
+        (F.col("division_nbr") == F.col("rule_division"))
+        & listed("rule_lines", "line_nbr")
+        & listed("rule_sublines", "subline_nbr")
+        & listed("rule_classes", "class_nbr")
+        & F.coalesce(price_ok, F.lit(False))
+    )
+    return inventory.join(r, cond, "left_semi")
