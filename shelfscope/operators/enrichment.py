@@ -23,6 +23,11 @@ CANDIDATE_COLUMNS = [
     "transaction_nbr", "item_desc", "Current_Price_amt", "regular_price_amt", "cadence_level_flg",
 ]
 SPECIAL_KEYS = ["division_nbr", "item_nbr", "transaction_nbr", "snc_uid_cd"]
+# Unit columns that reach the decision table (line, subline and transaction numbers do not).
+DECIDED_UNIT_COLUMNS = [
+    "snc_uid_cd", "division_nbr", "item_nbr", "store_nbr", "sku_nbr", "item_desc", "Current_Price_amt",
+    "regular_price_amt", "cadence_level_flg",
+]
 
 
 def description_ok(pattern: str = DEFAULT_PRICING.description_exclusion) -> Column:
@@ -141,12 +146,19 @@ def priced_units(
     costs: DataFrame,
     market: DataFrame,
     cfg: PricingConfig = DEFAULT_PRICING,
+    dedupe_units: bool = True,
 ) -> DataFrame:
-    """Candidates without approved specials, enriched with every lookup.
-
-    The two inner joins (models, market) run first so that units without a model or market row are
-    dropped before the left joins widen the rows.
+    """Candidates without approved specials, each once, enriched with every lookup.
+
+    Only the unit columns the decision table keeps are carried past the special check, and they are
+    de-duplicated there: together with the de-duplicated lookups this makes every enriched row
+    distinct, so the decision table needs no de-duplication of its own wide rows. The one shuffle of
+    unit rows is thus on narrow rows, before any lookup can multiply them. The two inner joins
+    (models, market) run first so units without a model or market row drop out early. A stream
+    passes ``dedupe_units=False`` and removes repeated units with its own watermarked state.
     """
     candidates = exclude_specials(repricing_candidates(units, cfg), approved_specials(specials, cfg))
-    enriched = join_market_prices(join_models(candidates, models), market)
+    kept = candidates.select(*DECIDED_UNIT_COLUMNS)
+    kept = kept.distinct() if dedupe_units else kept
+    enriched = join_market_prices(join_models(kept, models), market)
     return join_core_costs(join_store_attributes(join_brands(enriched, hierarchy), profiles), costs)

@@ -181,6 +181,10 @@ def price_decisions(
     market: DataFrame,
     cfg: PricingConfig = DEFAULT_PRICING,
 ) -> DataFrame:
-    """The 50-column decision table: one row per distinct unit decision, Y, N and undecided alike."""
+    """The 50-column decision table: one row per distinct unit decision, Y, N and undecided alike.
+
+    Rows come out distinct without a final de-duplication: ``priced_units`` joins distinct unit
+    rows to distinct lookup rows, and every column it carries reaches the table unchanged.
+    """
     enriched = priced_units(units, specials, models, hierarchy, profiles, costs, market, cfg)
-    return distinct_rows(decision_columns(enriched, cfg))
+    return decision_columns(enriched, cfg)

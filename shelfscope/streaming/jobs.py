@@ -123,7 +123,7 @@ def stream_unit_decisions(
     timed = units.withColumn("_event_ts", F.col("last_update_ts").cast("timestamp"))
     unique = timed.withWatermark("_event_ts", dedup_window).dropDuplicates([*units.columns, "_event_ts"])
     unique = unique.drop("_event_ts")
-    enriched = enr.priced_units(unique, specials, models, hierarchy, profiles, costs, market, cfg)
+    enriched = enr.priced_units(unique, specials, models, hierarchy, profiles, costs, market, cfg, dedupe_units=False)
     decisions = pr.decision_columns(enriched, cfg)
     writer = _batch_writer(f"{out_dir}/decisions", lambda b: b.select(*DECISION_NAMES).distinct())
     return _start(decisions, "unit_decisions", "append", writer, checkpoint, trigger)
