@@ -127,12 +127,28 @@ def join_stores(inventory: DataFrame, stores: DataFrame) -> DataFrame:
     return inventory.join(bounded_broadcast(stores.select("store_nbr")), "store_nbr", "inner")
 
 
-def join_hierarchy_cost(inventory: DataFrame, hierarchy: DataFrame) -> DataFrame:
+def rule_key_sql(rule: CategoryRule) -> str:
+    """The part of a rule that tests join keys of the hierarchy (division, line, subline)."""
+    tests = [f"division_nbr = '{rule.division}'"]
+    if rule.lines is not None:
+        tests.append(f"line_nbr IN ({_sql_list(rule.lines)})")
+    if rule.sublines is not None:
+        tests.append(f"subline_nbr IN ({_sql_list(rule.sublines)})")
+    return "(" + " AND ".join(tests) + ")"
+
+
+def join_hierarchy_cost(
+    inventory: DataFrame, hierarchy: DataFrame, rules: Sequence[CategoryRule] | None = None
+) -> DataFrame:
     """Inner join to the item hierarchy on division, item, SKU, line and subline; adds ``cost_amt``.
 
-    Every matching hierarchy row, repeated ones too, multiplies the inventory row.
+    Every matching hierarchy row, repeated ones too, multiplies the inventory row. When the stock
+    rows already passed ``rules``, hierarchy rows whose division, line and subline no rule accepts
+    cannot match and are dropped before the join; this keeps the broadcast side small.
     """
     lookup = hierarchy.select(*HIERARCHY_KEYS, "cost_amt")
+    if rules:
+        lookup = lookup.where(F.expr(" OR ".join(rule_key_sql(r) for r in rules)))
     return inventory.join(bounded_broadcast(lookup), HIERARCHY_KEYS, "inner")
 
 
@@ -165,7 +181,7 @@ def eligible_inventory(
 ) -> DataFrame:
     """The 13-column eligibility report for ``day``; with ``by_day`` every day, keyed by ``create_dt``."""
     rows = eligible_rows(history, day, rules, store_ids)
-    joined = join_hierarchy_cost(join_stores(rows, stores), hierarchy)
+    joined = join_hierarchy_cost(join_stores(rows, stores), hierarchy, rules)
     return inventory_totals(joined, ["create_dt"] if by_day else [])
 
 

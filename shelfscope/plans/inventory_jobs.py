@@ -134,7 +134,7 @@ def late_arrivals(
 ) -> DataFrame:
     """Per day: rows that landed two or more days after the day began, and how many were eligible."""
     history = Tables(spark, tables_dir).inventory_history
-    late = F.col("load_ts") >= F.to_timestamp(F.date_add("create_dt", 2))
+    late = F.col("load_ts").cast("timestamp_ntz") >= F.date_add("create_dt", 2).cast("timestamp_ntz")
     eligible = elig.sellable_predicate() & elig.rules_predicate(rules)
     if store_ids is not None and not isinstance(store_ids, DataFrame):
         eligible = eligible & F.col("store_nbr").isin(sorted(set(store_ids)))
@@ -147,7 +147,8 @@ def late_arrivals(
         F.count(F.lit(1)).alias("total_rows"),
         F.sum(late.cast("long")).alias("late_rows"),
         F.sum((late & F.coalesce(eligible, F.lit(False))).cast("long")).alias("late_eligible"),
-        F.max(F.datediff(F.to_date("load_ts"), F.col("create_dt"))).cast("int").alias("max_delay_days"),
+        F.max(F.datediff(F.col("load_ts").cast("timestamp_ntz").cast("date"), F.col("create_dt")))
+        .cast("int").alias("max_delay_days"),
     )
 
 

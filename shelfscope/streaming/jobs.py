@@ -72,7 +72,7 @@ def stream_eligibility(
     report with ``latest_versions(spark, f"{out_dir}/changes", ["create_dt", *ELIGIBILITY_KEYS])``.
     """
     rows = elig.eligible_rows(inventory, None, rules, store_ids)
-    joined = elig.join_hierarchy_cost(elig.join_stores(rows, stores), hierarchy)
+    joined = elig.join_hierarchy_cost(elig.join_stores(rows, stores), hierarchy, rules)
     timed = joined.withColumn("_day_ts", F.col("create_dt").cast("timestamp")).withWatermark(
         "_day_ts", f"{late_days + 1} days"
     )
