@@ -38,10 +38,11 @@ def stock_change_between_days(spark: SparkSession, tables_dir: str) -> DataFrame
 
     A key absent on a day has quantity 0 that day, so besides the days a key is present, a change
     also happens on the day after its last present day of a run (back to 0). Both come from one
-    window pass over each key's present days, ordered by day; no calendar is materialised.
+    window pass over each key's present days, ordered by day; no calendar is materialised. The last
+    day of the history is a scalar subquery of the same plan, not a value fetched to the driver.
     """
     history = Tables(spark, tables_dir).inventory_history
-    last_day = history.agg(F.max("create_dt")).first()[0]
+    last_day = history.select(F.max("create_dt")).scalar()
     daily = history.groupBy(*STOCK_KEY, "create_dt").agg(
         F.coalesce(F.sum(F.col("on_hand_qty").cast("long")), F.lit(0)).alias("q")
     )
@@ -59,7 +60,7 @@ def stock_change_between_days(spark: SparkSession, tables_dir: str) -> DataFrame
     )
     gone = marked.where(
         (F.col("q") != 0)
-        & (F.date_add("create_dt", 1) <= F.lit(last_day))
+        & (F.date_add("create_dt", 1) <= last_day)
         & (F.col("next_day").isNull() | (F.col("next_day") > F.date_add("create_dt", 1)))
     ).select(F.date_add("create_dt", 1).alias("create_dt"), *STOCK_KEY, F.col("q").alias("prev_qty"),
              F.lit(0).cast("long").alias("on_hand"))
@@ -212,19 +213,24 @@ def rule_coverage(
     """
     history = Tables(spark, tables_dir).inventory_history
     rows = elig.store_allow_list(history.where(elig.sellable_predicate()), store_ids)
-    hits = {r.number: elig.rule_hit_sql(r) for r in rules}
-    count = " + ".join(f"CAST({h} AS INT)" for h in hits.values())
+    numbers = [r.number for r in rules]
+    hits = rows.select(
+        "create_dt",
+        F.col("on_hand_qty").cast("long").alias("qty"),
+        *[F.expr(elig.rule_hit_sql(r)).alias(f"h{r.number}") for r in rules],
+    ).withColumn("n", F.expr(" + ".join(f"CAST(h{n} AS INT)" for n in numbers)))
     measures = []
-    for n, h in hits.items():
+    for n in numbers:
+        h = F.col(f"h{n}")
         measures += [
-            F.expr(f"SUM(CAST({h} AS BIGINT))").alias(f"r{n}_rows"),
-            F.expr(f"SUM(CASE WHEN {h} THEN CAST(on_hand_qty AS BIGINT) END)").alias(f"r{n}_qty"),
-            F.expr(f"SUM(CAST({h} AND ({count}) = 1 AS BIGINT))").alias(f"r{n}_only"),
+            F.sum(h.cast("long")).alias(f"r{n}_rows"),
+            F.sum(F.when(h, F.col("qty"))).alias(f"r{n}_qty"),
+            F.sum((h & (F.col("n") == 1)).cast("long")).alias(f"r{n}_only"),
         ]
-    per_day = rows.groupBy("create_dt").agg(*measures)
-    stack = ", ".join(f"{n}, r{n}_rows, r{n}_qty, r{n}_only" for n in hits)
+    per_day = hits.groupBy("create_dt").agg(*measures)
+    stack = ", ".join(f"{n}, r{n}_rows, r{n}_qty, r{n}_only" for n in numbers)
     long = per_day.select(
         "create_dt",
-        F.expr(f"stack({len(hits)}, {stack}) as (rule_nbr, matched_rows, matched_qty, only_rule_rows)"),
+        F.expr(f"stack({len(numbers)}, {stack}) as (rule_nbr, matched_rows, matched_qty, only_rule_rows)"),
     )
     return long.where(F.col("matched_rows") > 0).withColumn("rule_nbr", F.col("rule_nbr").cast("int"))
