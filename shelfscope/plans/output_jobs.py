@@ -187,7 +187,7 @@ def unit_inventory_validation(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def legacy_report_lines(report: DataFrame) -> DataFrame:
-    """The report as the original shell pipeline printed it: a space-separated header, tab-separated
+    """The report in its older text layout: a space-separated header, tab-separated
     rows with NULL printed as 'NULL', and every pipe inside a value turned into a tab."""
     spark = report.sparkSession
     header = spark.createDataFrame([(" ".join(REPORT_NAMES),)], "value string")
@@ -197,7 +197,7 @@ def legacy_report_lines(report: DataFrame) -> DataFrame:
 
 
 def legacy_report_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the report in the original file's exact layout and return its lines."""
+    """Write the report in its older text layout and return its lines."""
     from shelfscope.plans.pricing_jobs import recommendation_report
 
     path = f"{_folder(spark, out_dir, 'legacy_report')}/price_recommendations"
