@@ -41,6 +41,16 @@ def feed_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return land_feed(spark, Tables(spark, tables_dir).market_feed, dest)
 
 
+def quarantine_feed_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the feed lines that fail the format checks, with their reason, to a quarantine table kept
+    apart from the market snapshot; returns the stored quarantine rows."""
+    from shelfscope.plans.market_jobs import feed_bad_rows
+
+    path = f"{_folder(spark, out_dir, 'feed_quarantine')}/feed_quarantine"
+    feed_bad_rows(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return sinks.read_parquet_complete(spark, path)
+
+
 def export_report(report: DataFrame, path: str, single_file: bool = False) -> None:
     """Write the report as tab-separated text with one header line; pipes, tabs and line breaks in
     values become a space, NULL an empty field, so every line has exactly 45 fields."""
