@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Coalesce small shuffle partitions up to this size, so a generous spark.sql.shuffle.partitions
+    # serves both a single day and a full backfill.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
