@@ -38,7 +38,8 @@ def stock_change_between_days(spark: SparkSession, tables_dir: str) -> DataFrame
 
     A key absent on a day has quantity 0 that day, so besides the days a key is present, a change
     also happens on the day after its last present day of a run (back to 0). Both come from one
-    window pass over each key's present days, ordered by day; no calendar is materialised. The last
+    window pass over each key's present days, ordered by day, each present day giving one or two
+    change rows; no calendar is materialised. The last
     day of the history is a scalar subquery of the same plan, not a value fetched to the driver.
     """
     history = Tables(spark, tables_dir).inventory_history
@@ -53,18 +54,21 @@ def stock_change_between_days(spark: SparkSession, tables_dir: str) -> DataFrame
         F.lag("q").over(w).alias("prev_q"),
         F.lead("create_dt").over(w).alias("next_day"),
     )
-    present = marked.select(
-        "create_dt", *STOCK_KEY,
-        F.when(F.col("prev_day") == F.date_sub("create_dt", 1), F.col("prev_q")).otherwise(F.lit(0)).alias("prev_qty"),
-        F.col("q").alias("on_hand"),
+    next_day = F.date_add("create_dt", 1)
+    present = F.struct(
+        F.col("create_dt").alias("day"),
+        F.when(F.col("prev_day") == F.date_sub("create_dt", 1), F.col("prev_q")).otherwise(F.lit(0)).alias("prev"),
+        F.col("q").alias("now"),
     )
-    gone = marked.where(
-        (F.col("q") != 0)
-        & (F.date_add("create_dt", 1) <= last_day)
-        & (F.col("next_day").isNull() | (F.col("next_day") > F.date_add("create_dt", 1)))
-    ).select(F.date_add("create_dt", 1).alias("create_dt"), *STOCK_KEY, F.col("q").alias("prev_qty"),
-             F.lit(0).cast("long").alias("on_hand"))
-    changes = present.unionByName(gone).where(F.col("prev_qty") != F.col("on_hand"))
+    gone = (F.col("q") != 0) & (next_day <= last_day) & (F.col("next_day").isNull() | (F.col("next_day") > next_day))
+    back_to_zero = F.when(
+        F.col("_gone"), F.struct(next_day.alias("day"), F.col("q").alias("prev"), F.lit(0).cast("long").alias("now"))
+    )
+    events = F.filter(F.array(present, back_to_zero), lambda e: e.isNotNull())
+    exploded = marked.withColumn("_gone", gone).select(*STOCK_KEY, F.explode(events).alias("e"))
+    changes = exploded.select(
+        F.col("e.day").alias("create_dt"), *STOCK_KEY, F.col("e.prev").alias("prev_qty"), F.col("e.now").alias("on_hand")
+    ).where(F.col("prev_qty") != F.col("on_hand"))
     return changes.withColumn("qty_change", F.col("on_hand") - F.col("prev_qty"))
 
 
