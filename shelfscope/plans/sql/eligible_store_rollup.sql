@@ -1,0 +1,6 @@
+-- Eligible totals of 2018-12-10 by store and division, by store, and overall.
+WITH r AS ({{eligible_inventory}})
+SELECT CASE GROUPING(LOC_NO, DIV_NO) WHEN 0 THEN 'store_division' WHEN 1 THEN 'store' ELSE 'total' END AS rollup_level,
+  LOC_NO, DIV_NO, COUNT(*) AS report_rows, SUM(COST_AMT) AS COST_AMT, SUM(CUR_SLL_PRC) AS CUR_SLL_PRC,
+  CAST(SUM(ON_HAND) AS BIGINT) AS ON_HAND
+FROM r GROUP BY ROLLUP (LOC_NO, DIV_NO)

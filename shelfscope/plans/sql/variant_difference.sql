@@ -1,0 +1,23 @@
+-- Report keys present in only one eligibility variant, or with different totals.
+WITH a AS ({{eligible_inventory}}),
+b AS ({{eligible_inventory_variant_b}}),
+j AS (
+  SELECT COALESCE(a.DIV_NO, b.DIV_NO) AS DIV_NO, COALESCE(a.LN_NO, b.LN_NO) AS LN_NO,
+    COALESCE(a.SBL_NO, b.SBL_NO) AS SBL_NO, COALESCE(a.CLS_NO, b.CLS_NO) AS CLS_NO,
+    COALESCE(a.ITM_NO, b.ITM_NO) AS ITM_NO, COALESCE(a.SKU_NO, b.SKU_NO) AS SKU_NO,
+    COALESCE(a.LOC_NO, b.LOC_NO) AS LOC_NO,
+    CASE WHEN a.DIV_NO IS NOT NULL THEN a.PRD_STS ELSE b.PRD_STS END AS PRD_STS,
+    CASE WHEN a.DIV_NO IS NOT NULL THEN a.AGE_IND ELSE b.AGE_IND END AS AGE_IND,
+    CASE WHEN a.DIV_NO IS NOT NULL THEN a.prd_ds ELSE b.prd_ds END AS prd_ds,
+    a.DIV_NO IS NOT NULL AS in_a, b.DIV_NO IS NOT NULL AS in_b,
+    a.COST_AMT AS cost_a, b.COST_AMT AS cost_b, a.CUR_SLL_PRC AS price_a, b.CUR_SLL_PRC AS price_b,
+    a.ON_HAND AS on_hand_a, b.ON_HAND AS on_hand_b
+  FROM a FULL OUTER JOIN b
+    ON a.DIV_NO = b.DIV_NO AND a.LN_NO = b.LN_NO AND a.SBL_NO = b.SBL_NO AND a.CLS_NO = b.CLS_NO
+    AND a.ITM_NO = b.ITM_NO AND a.SKU_NO = b.SKU_NO AND a.LOC_NO = b.LOC_NO
+    AND a.PRD_STS IS NOT DISTINCT FROM b.PRD_STS AND a.AGE_IND IS NOT DISTINCT FROM b.AGE_IND
+    AND a.prd_ds IS NOT DISTINCT FROM b.prd_ds
+)
+SELECT * FROM j
+WHERE NOT (in_a AND in_b AND cost_a IS NOT DISTINCT FROM cost_b AND price_a IS NOT DISTINCT FROM price_b
+  AND on_hand_a IS NOT DISTINCT FROM on_hand_b)
