@@ -142,19 +142,26 @@ def eligibility_upsert(
     spark: SparkSession,
     tables_dir: str,
     store_path: str,
-    days: Sequence[str],
+    days: Sequence[str] | None = None,
+    newest_days: int | None = None,
     rules: Sequence[CategoryRule] = RULES_VARIANT_A,
     store_ids: Iterable[str] | DataFrame | None = None,
 ) -> None:
-    """Compute the eligibility report of each of ``days`` and replace only those days' partitions.
+    """Compute the eligibility report of some days and replace only those days' partitions.
 
-    All days of one run are computed in one pass (the day is a grouping key) and written with
-    dynamic partition overwrite, so partitions of other days are left untouched. Stock rows only
-    ever arrive, never vanish, so a processed day always has rows and its partition is replaced.
+    The days are ``days`` (ISO dates), or the ``newest_days`` latest days of the history, or every
+    day when both are ``None``. All of them are computed in one pass (the day is a grouping key) and
+    written with dynamic partition overwrite, so partitions of other days are left untouched. Stock
+    rows only ever arrive, never vanish, so a processed day always has rows and its partition is
+    replaced.
     """
     t = Tables(spark, tables_dir)
-    wanted = sorted({dt.date.fromisoformat(d) for d in days})
-    history = t.inventory_history.where(F.col("create_dt").isin(wanted))
+    history = t.inventory_history
+    if days is not None:
+        history = history.where(F.col("create_dt").isin(sorted({dt.date.fromisoformat(d) for d in days})))
+    elif newest_days is not None:
+        last = t.inventory_history.select(F.max("create_dt")).scalar()
+        history = history.where(F.col("create_dt") > F.date_sub(last, newest_days))
     report = elig.eligible_inventory(history, t.outlet_stores, t.item_hierarchy, None, rules, store_ids, by_day=True)
     (
         report.write.mode("overwrite")
@@ -164,23 +171,15 @@ def eligibility_upsert(
     )
 
 
-def eligibility_day_upsert(
-    spark: SparkSession, tables_dir: str, runs: Sequence[Sequence[str]] | None = None, out_dir: str | None = None
-) -> DataFrame:
+def eligibility_day_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a day-partitioned eligibility history, replacing the processed days on each run.
 
-    ``runs`` lists the days of each run, in run order. By default a first run backfills every
-    snapshot day of the history and a second run recomputes the three newest days, as a re-run
-    after late rows landed would.
+    A first run backfills every snapshot day of the history; a second run recomputes the three
+    newest days, as a re-run after late rows landed would. Returns the stored history.
     """
     store_path = f"{_folder(spark, out_dir, 'eligibility_history')}/eligible_inventory"
-    if runs is None:
-        found = [r[0].isoformat() for r in
-                 Tables(spark, tables_dir).inventory_history.select("create_dt").distinct().collect()]
-        newest_first = sorted(found, reverse=True)
-        runs = [newest_first, newest_first[:3]]
-    for days in runs:
-        eligibility_upsert(spark, tables_dir, store_path, days)
+    eligibility_upsert(spark, tables_dir, store_path)
+    eligibility_upsert(spark, tables_dir, store_path, newest_days=3)
     stored = spark.read.parquet(store_path)
     return stored.select("create_dt", *[c for c in stored.columns if c != "create_dt"])
 
