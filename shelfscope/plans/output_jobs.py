@@ -74,14 +74,26 @@ def report_export(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return read_report_text(spark, path)
 
 
-def decisions_text_readback(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the decision table as 0x01-delimited text, declare it with the fixed schema, read it back."""
+def decisions_text_readback(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, table: str = "price_decisions_text"
+) -> DataFrame:
+    """Store the decision table as 0x01-delimited text, declare a catalog table with the fixed
+    50-column schema over it, and read the table back, as a downstream report step receives it."""
     from shelfscope.plans.pricing_jobs import price_decisions
 
     path = f"{_folder(spark, out_dir, 'decisions_text')}/final_price_scrape"
     sinks.overwrite_sink(price_decisions(spark, tables_dir), path, fmt="text")
     sinks.require_complete(spark, path)
-    return sinks.delimited_scan(spark, path, DECISION_SCHEMA)
+    return sinks.external_table(spark, table, DECISION_SCHEMA, path, "Price decisions, 0x01-delimited text")
+
+
+def store_price_decisions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compute the decision table, replace the stored table with it, and return the stored rows."""
+    from shelfscope.plans.pricing_jobs import price_decisions
+
+    path = f"{_folder(spark, out_dir, 'price_decisions')}/price_decisions"
+    sinks.overwrite_sink(price_decisions(spark, tables_dir), path)
+    return sinks.read_parquet_complete(spark, path)
 
 
 def _require_inputs(spark: SparkSession, tables_dir: str, names: Iterable[str]) -> None:
