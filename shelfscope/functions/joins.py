@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 # Largest lookup, in rows, that is copied to every executor. Lookup rows here are narrow (a few
 # short strings and doubles after column pruning), so this bounds a broadcast to tens of megabytes.
+# A session can set its own bound with the setting below.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS_SETTING = "shelfscope.broadcastMaxRows"
 
 # Size checks already made, keyed by the lookup's plan and the files it reads. Rewritten data gets
 # new file names, so a cached answer never outlives the files it was measured on.
@@ -24,11 +26,17 @@ def _check_key(lookup: DataFrame, max_rows: int) -> tuple | None:
         return None
 
 
-def fits_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``lookup`` holds at most ``max_rows`` rows.
+def broadcast_bound(lookup: DataFrame) -> int:
+    """The session's broadcast bound in rows (``shelfscope.broadcastMaxRows``), or the default."""
+    return int(lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def fits_broadcast(lookup: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``lookup`` holds at most ``max_rows`` rows (the session's bound by default).
 
     The count runs over ``limit(max_rows + 1)``, so a huge table is never counted in full.
     """
+    max_rows = broadcast_bound(lookup) if max_rows is None else max_rows
     key = _check_key(lookup, max_rows)
     if key is not None:
         with _lock:
@@ -41,7 +49,7 @@ def fits_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return fits
 
 
-def bounded_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(lookup: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``lookup`` for broadcast only if it provably holds at most ``max_rows`` rows.
 
     Above the bound the lookup is returned unmarked: Spark then shuffles both sides on the join keys
