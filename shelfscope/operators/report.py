@@ -8,7 +8,7 @@ formatting after it, so the hash aggregate never has to compare formatted text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.config import DECISION_COMPETITORS, DEFAULT_PRICING, PricingConfig
@@ -44,7 +44,7 @@ def max_cost_collapse(actionable: DataFrame, extra_keys: tuple[str, ...] = ()) -
     return actionable.groupBy(*COLLAPSE_KEYS, *extra_keys).agg(F.max("sho_cost").alias("max_cost"))
 
 
-def report_margin() -> "F.Column":
+def report_margin() -> Column:
     """New price minus the largest cost, or '-' without a cost."""
     margin = F.col("price_after_rules") - F.col("max_cost")
     return F.when(F.col("max_cost").isNull(), F.lit("-")).otherwise(margin.cast("string"))

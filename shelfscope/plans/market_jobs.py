@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.config import MARKET_COMPETITORS
@@ -94,7 +94,7 @@ def competitor_price_coverage(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def _lowest_offer(columns) -> F.Column:
+def _lowest_offer(columns) -> Column:
     """The (price, competitor) pair with the lowest price, alphabetically first on a tie; NULL if none."""
     offers = F.array(*[F.struct(F.col(c).alias("price"), F.lit(c).alias("competitor")) for c in columns])
     return F.array_min(F.filter(offers, lambda o: o["price"].isNotNull()))

@@ -7,10 +7,10 @@ snapshot (for instance with a freshly parsed feed).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.config import DEFAULT_PRICING, PricingConfig
+from shelfscope.config import DECISION_COMPETITORS, DEFAULT_PRICING, PricingConfig
 from shelfscope.operators import enrichment as enr
 from shelfscope.operators import pricing as pr
 from shelfscope.operators import report as rep
@@ -118,7 +118,7 @@ def _reported_rows(spark: SparkSession, tables_dir: str, cfg: PricingConfig = DE
     return rep.max_cost_collapse(tiered, ("tier",))
 
 
-def _set_sum(c: str) -> F.Column:
+def _set_sum(c: str) -> Column:
     """Sum of the distinct non-NULL values of ``c`` within a group (NULL when there are none)."""
     values = F.collect_set(c)
     return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x))
@@ -183,8 +183,6 @@ def gap_ratio_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def competitor_undercut_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Priced units where a named competitor is cheaper than us, with the cheapest such competitor."""
-    from shelfscope.config import DECISION_COMPETITORS
-
     d = price_decisions(spark, tables_dir).select("snc_uid_cd", "Current_Price_amt", *DECISION_COMPETITORS).distinct()
     offers = F.array(
         *[F.struct(F.col(c).alias("price"), F.lit(c).alias("competitor")) for c in DECISION_COMPETITORS]

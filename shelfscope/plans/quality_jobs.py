@@ -7,7 +7,7 @@ holding NULLs are compared NULL-equal, as a copy check needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.config import DEFAULT_PRICING, PricingConfig
@@ -20,7 +20,7 @@ from shelfscope.sources.tables import Tables
 ITEM_KEY = ["division_nbr", "item_nbr"]
 
 
-def _distinct_rows(df: DataFrame) -> F.Column:
+def _distinct_rows(df: DataFrame) -> Column:
     return F.count_distinct(F.struct(*[F.col(c) for c in df.columns]))
 
 
