@@ -96,7 +96,7 @@ def _candidates_with_removal(t: Tables, cfg: PricingConfig) -> DataFrame:
     """Candidate rows with ``removed``: whether an approved special removes the unit."""
     candidates = enr.repricing_candidates(t.unit_inventory, cfg)
     keys = enr.special_keys(enr.approved_specials(t.manager_specials, cfg)).withColumn("removed", F.lit(True))
-    marked = candidates.join(keys, enr.SPECIAL_KEYS, "left")
+    marked = candidates.join(bounded_broadcast(keys), enr.SPECIAL_KEYS, "left")
     return marked.withColumn("removed", F.coalesce("removed", F.lit(False)))
 
 
