@@ -111,14 +111,15 @@ def stream_unit_decisions(
     out_dir: str,
     checkpoint: str,
     cfg: PricingConfig = DEFAULT_PRICING,
-    dedup_window: str = "1 day",
+    dedup_window: str = "7 days",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Decide each arriving unit against static lookups and append its decision rows.
 
     An exact copy of a unit row that arrives again is dropped by a de-duplication keyed on the
-    whole row, with state bounded by a watermark on ``last_update_ts``. Identical decision rows of
-    one batch are written once.
+    whole row, with state bounded by a watermark on ``last_update_ts``: copies arriving up to
+    ``dedup_window`` apart are caught, and a unit row older than the newest one seen by more than
+    that window counts as late. Identical decision rows of one batch are written once.
     """
     timed = units.withColumn("_event_ts", F.col("last_update_ts").cast("timestamp"))
     unique = timed.withWatermark("_event_ts", dedup_window).dropDuplicates([*units.columns, "_event_ts"])
