@@ -54,6 +54,15 @@ def latest_versions(spark, changes_dir: str, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def compact_changes(spark, changes_dir: str, keys: Sequence[str], current_path: str) -> DataFrame:
+    """Write the current value of every group of a change log as a table, replacing it.
+
+    Readers then scan one table instead of every batch of the log; run it on a schedule.
+    """
+    latest_versions(spark, changes_dir, keys).write.mode("overwrite").parquet(current_path)
+    return spark.read.parquet(current_path)
+
+
 def stream_eligibility(
     inventory: DataFrame,
     stores: DataFrame,

@@ -59,6 +59,8 @@ def test_late_rows_update_their_day(spark, lookups):
     current = sj.latest_versions(spark, f"{out}/changes", ["create_dt", *ELIGIBILITY_KEYS])
     got = {r["create_dt"].day: (r["ON_HAND"], r["CUR_SLL_PRC"], r["COST_AMT"]) for r in current.collect()}
     assert got == {1: (5, 20.0, 4.0), 2: (4, 10.0, 2.0), 3: (5, 10.0, 2.0)}
+    compacted = sj.compact_changes(spark, f"{out}/changes", ["create_dt", *ELIGIBILITY_KEYS], f"{out}/current")
+    assert sorted(r["ON_HAND"] for r in compacted.collect()) == [4, 5, 5]
 
 
 def test_daily_totals_count_every_row(spark):
