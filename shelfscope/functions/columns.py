@@ -26,7 +26,7 @@ def normalize_keys(df: DataFrame, widths: Mapping[str, int]) -> DataFrame:
 def is_code(c: Column | str, width: int) -> Column:
     """True when the value is exactly ``width`` ASCII digits; NULL gives false."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(c.rlike(f"^[0-9]{{{width}}}$"), F.lit(False))
+    return F.coalesce(c.rlike(f"\\A[0-9]{{{width}}}\\z"), F.lit(False))
 
 
 def cents_to_currency(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:

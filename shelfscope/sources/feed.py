@@ -14,7 +14,7 @@ from shelfscope.schemas import MARKET_COLUMNS, MARKET_NUMERIC
 FEED_SEPARATOR = "\x01"
 FEED_FIELDS = len(MARKET_COLUMNS)
 # A number is an optional sign, digits, and an optional point followed by digits.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def feed_fields(line: Column | str = "feed_line") -> Column:
