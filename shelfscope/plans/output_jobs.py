@@ -211,7 +211,7 @@ def legacy_report_lines(report: DataFrame) -> DataFrame:
     """The report in its older text layout: a space-separated header, tab-separated
     rows with NULL printed as 'NULL', and every pipe inside a value turned into a tab."""
     spark = report.sparkSession
-    header = spark.createDataFrame([(" ".join(REPORT_NAMES),)], "value string")
+    header = spark.createDataFrame([(" ".join(REPORT_NAMES),)], "value string").coalesce(1)
     fields = [F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in REPORT_NAMES]
     rows = report.select(F.translate(F.concat_ws("\t", *fields), "|", "\t").alias("value"))
     return header.union(rows)

@@ -70,12 +70,12 @@ def write_with_header(
 ) -> None:
     """Replace ``path`` with a header line and one line per row, fields separated by ``sep``.
 
-    The header is a one-row DataFrame placed before the data by ``union``, so it lands in the first
-    part file and the parts, read in name order, form one text. Rows are written in parallel; only
+    The header is a one-row, one-partition DataFrame placed before the data by ``union``, so it is
+    the whole first part file and the parts, read in name order, form one text. Rows are written in parallel; only
     ``single_file=True`` funnels them through one task, for consumers that need a single file.
     """
     spark = df.sparkSession
-    head = spark.createDataFrame([(sep.join(header),)], "value string")
+    head = spark.createDataFrame([(sep.join(header),)], "value string").coalesce(1)
     lines = head.union(text_lines(df, sep, "", clean))
     if single_file:
         lines = lines.coalesce(1)

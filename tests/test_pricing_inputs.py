@@ -1,6 +1,7 @@
 """Candidate filters, special matching, feed parsing and report text on small rows built here."""
 
 import datetime as dt
+import os
 
 
 from shelfscope.operators import enrichment as enr
@@ -117,7 +118,10 @@ def test_report_file_keeps_45_fields(spark):
     path = f"{run_folder(spark, 'report_test')}/report"
     export_report(report, path)
     lines = [r[0] for r in spark.read.text(path).collect()]
-    assert lines[0] == "\t".join(REPORT_NAMES) or "\t".join(REPORT_NAMES) in lines
+    assert lines.count("\t".join(REPORT_NAMES)) == 1
+    parts = sorted(p for p in os.listdir(path.removeprefix("file:")) if p.startswith("part-"))
+    with open(os.path.join(path.removeprefix("file:"), parts[0])) as first:
+        assert first.readline().rstrip("\n") == "\t".join(REPORT_NAMES)
     assert all(len(line.split("\t")) == 45 for line in lines)
     back = read_report_text(spark, path).first()
     assert back["ecom_item_desc"] == '"A B C D"'
