@@ -39,14 +39,14 @@ def stock_change_between_days(spark: SparkSession, tables_dir: str) -> DataFrame
     A key absent on a day has quantity 0 that day, so besides the days a key is present, a change
     also happens on the day after its last present day of a run (back to 0). Both come from one
     window pass over each key's present days, ordered by day, each present day giving one or two
-    change rows; no calendar is materialised. The last
-    day of the history is a scalar subquery of the same plan, not a value fetched to the driver.
+    change rows; no calendar is materialised. The last day of the history is a scalar subquery
+    over the daily totals (it reuses their shuffle), not a value fetched to the driver.
     """
     history = Tables(spark, tables_dir).inventory_history
-    last_day = history.select(F.max("create_dt")).scalar()
     daily = history.groupBy(*STOCK_KEY, "create_dt").agg(
         F.coalesce(F.sum(F.col("on_hand_qty").cast("long")), F.lit(0)).alias("q")
     )
+    last_day = daily.select(F.max("create_dt")).scalar()
     w = Window.partitionBy(*STOCK_KEY).orderBy("create_dt")
     marked = daily.select(
         *STOCK_KEY, "create_dt", "q",
