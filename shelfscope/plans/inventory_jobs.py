@@ -212,29 +212,21 @@ def rule_coverage(
 ) -> DataFrame:
     """Rows and units each category rule matches per day, and rows matched by that rule alone.
 
-    All rules are counted in one aggregation pass per day (three measures per rule) and the small
-    result is unpivoted, instead of repeating each stock row once per matching rule.
+    Each stock row lists the numbers of the rules it matches (one SQL expression) and is repeated
+    once per matching rule: rules overlap little, so most rows appear once and rows matching no rule
+    not at all. A small aggregation per day and rule then counts rows, units and sole matches.
     """
     history = Tables(spark, tables_dir).inventory_history
     rows = elig.store_allow_list(history.where(elig.sellable_predicate()), store_ids)
-    numbers = [r.number for r in rules]
-    hits = rows.select(
-        "create_dt",
-        F.col("on_hand_qty").cast("long").alias("qty"),
-        *[F.expr(elig.rule_hit_sql(r)).alias(f"h{r.number}") for r in rules],
-    ).withColumn("n", F.expr(" + ".join(f"CAST(h{n} AS INT)" for n in numbers)))
-    measures = []
-    for n in numbers:
-        h = F.col(f"h{n}")
-        measures += [
-            F.sum(h.cast("long")).alias(f"r{n}_rows"),
-            F.sum(F.when(h, F.col("qty"))).alias(f"r{n}_qty"),
-            F.sum((h & (F.col("n") == 1)).cast("long")).alias(f"r{n}_only"),
-        ]
-    per_day = hits.groupBy("create_dt").agg(*measures)
-    stack = ", ".join(f"{n}, r{n}_rows, r{n}_qty, r{n}_only" for n in numbers)
-    long = per_day.select(
-        "create_dt",
-        F.expr(f"stack({len(numbers)}, {stack}) as (rule_nbr, matched_rows, matched_qty, only_rule_rows)"),
+    matched = F.expr(
+        "filter(array(" + ", ".join(f"CASE WHEN {elig.rule_hit_sql(r)} THEN {r.number} END" for r in rules)
+        + "), x -> x IS NOT NULL)"
+    )
+    per_rule = rows.select(
+        "create_dt", F.col("on_hand_qty").cast("long").alias("qty"), matched.alias("rules")
+    ).select("create_dt", "qty", F.size("rules").alias("n"), F.explode("rules").alias("rule_nbr"))
+    return per_rule.groupBy("create_dt", F.col("rule_nbr").cast("int").alias("rule_nbr")).agg(
+        F.count(F.lit(1)).alias("matched_rows"),
+        F.sum("qty").alias("matched_qty"),
+        F.sum((F.col("n") == 1).cast("long")).alias("only_rule_rows"),
     )
-    return long.where(F.col("matched_rows") > 0).withColumn("rule_nbr", F.col("rule_nbr").cast("int"))
