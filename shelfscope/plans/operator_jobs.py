@@ -195,11 +195,15 @@ def max_cost_collapse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decision rows with identical rows kept once."""
+    """Decision rows with identical rows kept once, de-duplicated on all 50 columns at the end.
+
+    Unit copies are kept through the joins here, so the final de-duplication does all the work;
+    the decision job itself removes them earlier, on narrower rows.
+    """
     t = Tables(spark, tables_dir)
     enriched = enr.priced_units(
         t.unit_inventory, t.manager_specials, t.item_models, t.item_hierarchy, t.store_profiles, t.core_costs,
-        t.market_prices,
+        t.market_prices, dedupe_units=False,
     )
     return pr.distinct_rows(pr.decision_columns(enriched))
 
