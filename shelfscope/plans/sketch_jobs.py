@@ -37,6 +37,6 @@ def approx_distinct_items_by_day(spark: SparkSession, tables_dir: str) -> DataFr
     """Approximate distinct items and stores with sellable stock, per day."""
     rows = elig.stock_status_filter(Tables(spark, tables_dir).inventory_history)
     return rows.groupBy("create_dt").agg(
-        F.approx_count_distinct(F.concat_ws("/", "division_nbr", "item_nbr"), DISTINCT_RSD).alias("approx_items"),
+        F.approx_count_distinct(F.struct("division_nbr", "item_nbr"), DISTINCT_RSD).alias("approx_items"),
         F.approx_count_distinct("store_nbr", DISTINCT_RSD).alias("approx_stores"),
     )
