@@ -88,3 +88,27 @@ def test_feed_stream_splits_good_and_bad_lines(spark):
     quarantined = {r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert [r["item_nbr"] for r in loaded] == ["00001", "00001"]
     assert quarantined == {"bad_number", "empty"}
+
+
+def test_unit_copies_in_later_batches_add_nothing(spark, sf0001):
+    from pyspark.sql import types as T
+
+    from shelfscope.plans.pricing_jobs import price_decisions
+    from shelfscope.sources.tables import Tables
+    from tests.helpers import normalise, spark_rows
+
+    t = Tables(spark, sf0001)
+    units = t.unit_inventory
+    landing, out = folder(spark, "units-landing"), folder(spark, "units")
+    units.write.parquet(f"{landing}/batch=000")
+    units.limit(50).write.parquet(f"{landing}/batch=001")  # exact copies of units already seen
+    schema = T.StructType(units.schema.fields + [T.StructField("batch", T.IntegerType())])
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(
+        landing
+    ).drop("batch")
+    sj.stream_unit_decisions(
+        stream, t.manager_specials, t.item_models, t.item_hierarchy, t.store_profiles, t.core_costs,
+        t.market_prices, out, f"{out}/_checkpoint",
+    ).awaitTermination()
+    streamed = spark.read.parquet(f"{out}/decisions").drop("batch_id")
+    assert normalise(spark_rows(streamed)) == normalise(spark_rows(price_decisions(spark, sf0001)))
