@@ -99,3 +99,17 @@ def require_complete(spark: SparkSession, path: str) -> str:
 def read_parquet_complete(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet output only if it was committed whole."""
     return spark.read.parquet(require_complete(spark, path))
+
+
+def write_by_day(df: DataFrame, path: str, day_column: str = "create_dt", max_rows_per_file: int = 5_000_000) -> None:
+    """Replace ``path`` with ``df`` stored in one folder per day, so day filters prune whole folders.
+
+    Rows are not shuffled first: each task writes its own rows of each day, and files are cut at
+    ``max_rows_per_file`` rows, so a fuller day or a busy store never lands in a single huge file.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("maxRecordsPerFile", max_rows_per_file)
+        .partitionBy(day_column)
+        .parquet(path)
+    )
