@@ -7,7 +7,7 @@ holding NULLs are compared NULL-equal, as a copy check needs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.config import DEFAULT_PRICING, PricingConfig
@@ -172,8 +172,8 @@ def unit_checks(units: DataFrame) -> DataFrame:
     not negative, and no other row with the same unit id that differs in any column.
     """
     distinct = units.select(*UNIT_NAMES).groupBy(*UNIT_NAMES).agg(F.count(F.lit(1)).alias("copies"))
-    versions = distinct.groupBy("snc_uid_cd").agg(F.count(F.lit(1)).alias("_versions"))
-    with_versions = distinct.join(versions, "snc_uid_cd", "left")
+    # Copies are already merged, so each unit id's window holds only its differing versions.
+    with_versions = distinct.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("snc_uid_cd")))
     bad_price = (
         F.col("current_price_amt").isNull() | F.col("regular_price_amt").isNull()
         | (F.col("current_price_amt") < 0) | (F.col("regular_price_amt") < 0)
