@@ -264,3 +264,8 @@ def encoding_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents with ``token_ids`` (little-endian unsigned 32-bit integers) and ``n_tokens``."""
+    return encode(docs, vocabulary()).withColumn("n_tokens", F.expr("octet_length(token_ids) div 4"))

@@ -230,3 +230,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train_on_documents(docs)
     flagged = docs.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "text")
     return identify(flagged, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str, least_score: float = 0.5) -> DataFrame:
+    """The documents whose language the model tells; unchanged, in all their columns.
+
+    Documents without a letter go, and those for which no language reaches ``least_score``. The model
+    learns from the documents themselves.
+    """
+    model = train_on_documents(docs)
+    known = identify(docs.select(F.struct("*").alias("row"), "text"), model)
+    return known.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select("row.*")

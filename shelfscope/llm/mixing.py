@@ -104,3 +104,14 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
     return mix(sized).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def take_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents that the mix takes, unchanged; one that it takes twice comes twice."""
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.struct("*")).alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
+    rows = stored(rows, "sized-documents")
+    # Rows are named by a hash of all their values; equal rows share one name and one row of the plan.
+    names = rows.groupBy("doc_id", "source").agg(F.sum("size").alias("size"))
+    taken = mix(names).filter("taken > 0").select(F.col("doc_id").alias("name"), (F.col("taken") / F.col("size")).cast("int").alias("times"))
+    joined = rows.join(taken, rows["doc_id"] == taken["name"])
+    return joined.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")

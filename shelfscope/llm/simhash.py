@@ -8,7 +8,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm.components import smallest_reachable
@@ -111,26 +111,38 @@ def near_fingerprints(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFram
     return left.join(right, same).select("a", "b")
 
 
-def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", most_bits: int = MOST_BITS, size: int = SHINGLE_WORDS) -> DataFrame:
-    """Group texts whose fingerprints are linked, directly or through others, by few differing bits.
+def group_fingerprints(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
+    """Group the fingerprints of ``prints`` (``id``, ``fingerprint``) that few differing bits link.
 
-    Returns one row per row of ``docs``: its id, ``fingerprint``, ``component`` (a number that all texts
-    of a group share) and ``component_id``, the group's smallest id (null if no text of it has one).
-    Copies share a fingerprint and are compared once. Texts without words have fingerprint 0, which is
-    linked like any other.
+    Links also hold through other fingerprints. Returns each distinct fingerprint with ``component``, a
+    number that its whole group shares, and ``component_id``, the group's smallest id (null if no row of
+    it has one). Copies share a fingerprint and are compared once.
+    Texts without words have fingerprint 0, which is linked like any other.
     """
-    prints = stored(with_fingerprint(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), "text", size=size).drop("text"), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct-fingerprints")
     roots = smallest_reachable(near_fingerprints(distinct, most_bits))
     members = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "id", F.coalesce("root", "fingerprint").alias("component")
     )
     smallest = members.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = members.drop("id").join(smallest, "component")
-    return prints.join(named, "fingerprint").select(F.col("id").alias(doc_id), "fingerprint", "component", "component_id")
+    return members.drop("id").join(smallest, "component")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint of every document, in hexadecimal, and the smallest id of its near-duplicate group."""
-    groups = near_groups(read_table(spark, tables_dir, "documents"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    prints = stored(with_fingerprint(docs).drop("text"), "fingerprints")
+    groups = prints.join(group_fingerprints(prints.withColumnRenamed("doc_id", "id")), "fingerprint")
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each near-duplicate group, unchanged: the one with the smallest id.
+
+    A group without any id keeps its first row by text. Rows that share the smallest id count as one.
+    """
+    printed = stored(with_fingerprint(docs.select(F.struct("*").alias("row"), "doc_id", "text")).drop("text"), "printed-documents")
+    groups = group_fingerprints(printed.select(F.col("doc_id").alias("id"), "fingerprint"))
+    first = printed.join(groups, "fingerprint").filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    order = Window.partitionBy("component").orderBy(F.xxhash64("row"))
+    return first.withColumn("place", F.row_number().over(order)).filter("place = 1").select("row.*")
