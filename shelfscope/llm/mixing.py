@@ -83,8 +83,7 @@ def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
     # The second time around, a source starts when all its documents are through once.
     finish = (F.col("through") + F.col("again") * F.col("source_size")) / F.col("target")
     passes = rows.filter("size > 0").withColumn("again", F.explode(F.array(F.lit(0), F.lit(1)))).select("size", finish.alias("finish"))
-    # No finish time beyond the budget's own, 1, can be taken by more than a document's length.
-    time_range = F.least(F.floor(F.col("finish") * (SLICES // 2)), F.lit(SLICES))
+    time_range = F.floor(F.col("finish") / (1 + F.col("finish")) * SLICES)  # in order of time, without an upper end
     spent = passes.groupBy("finish").agg(F.sum("size").alias("size"))
     spent = _running_total(spent, "size", "spent", [], time_range, [F.col("finish")])
     budget = rows.agg((TOTAL_SHARE * F.sum("size")).alias("budget")).scalar()
