@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.llm import byte_bpe, language_id, mixing, simhash
+from shelfscope.llm import byte_bpe, language_id, line_dedup, mixing, simhash
 from shelfscope.llm.tables import read_table, stored
 
-
 STAGES = [
     ("language ID", language_id.keep_known_languages),
+    ("line dedup", line_dedup.cut_repeated_passages),
     ("SimHash near-dedup", simhash.keep_one_of_each_group),
     ("mixing sources to target weights", mixing.take_mix),
     ("byte-level BPE encoding and decoding", byte_bpe.encode_documents),
