@@ -2,57 +2,30 @@
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is copied to every executor. Lookup rows here are narrow (a few
-# short strings and doubles after column pruning), so this bounds a broadcast to tens of megabytes.
-# A session can set its own bound with the setting below.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-BROADCAST_ROWS_SETTING = "shelfscope.broadcastMaxRows"
-
-# Size checks already made, keyed by the lookup's plan and the files it reads. Rewritten data gets
-# new file names, so a cached answer never outlives the files it was measured on.
-_checked: dict[tuple, bool] = {}
-_lock = threading.Lock()
-
+# Largest lookup, in bytes by Spark's own statistics, that is copied to every executor. A session can
+# set its own bound with the setting below.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_BYTES_SETTING = "shelfscope.broadcastMaxBytes"
 
-def _check_key(lookup: DataFrame, max_rows: int) -> tuple | None:
-    try:
-        return lookup.semanticHash(), tuple(sorted(lookup.inputFiles())), max_rows
-    except Exception:
-        return None
 
+def fits_broadcast(lookup: DataFrame, max_bytes: int | None = None) -> bool:
+    """True when the optimised plan of ``lookup`` makes at most ``max_bytes`` (the session's bound by default).
 
-def broadcast_bound(lookup: DataFrame) -> int:
-    """The session's broadcast bound in rows (``shelfscope.broadcastMaxRows``), or the default."""
-    return int(lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-
+    The size comes from the files' sizes and the columns kept, so asking starts no job.
+    """
+    if max_bytes is None:
+        max_bytes = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= max_bytes
 
-def fits_broadcast(lookup: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``lookup`` holds at most ``max_rows`` rows (the session's bound by default).
 
-    The count runs over ``limit(max_rows + 1)``, so a huge table is never counted in full.
-    """
-    max_rows = broadcast_bound(lookup) if max_rows is None else max_rows
-    key = _check_key(lookup, max_rows)
-    if key is not None:
-        with _lock:
-            if key in _checked:
-                return _checked[key]
-    fits = lookup.limit(max_rows + 1).count() <= max_rows
-    if key is not None:
-        with _lock:
-            _checked[key] = fits
-    return fits
-
-
-def bounded_broadcast(lookup: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``lookup`` for broadcast only if it provably holds at most ``max_rows`` rows.
+def bounded_broadcast(lookup: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Mark ``lookup`` for broadcast only if it is known to be small.
 
     Above the bound the lookup is returned unmarked: Spark then shuffles both sides on the join keys
     (sort-merge join), and adaptive execution splits skewed key partitions at run time.
     """
-    return F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup, max_bytes) else lookup

@@ -163,9 +163,9 @@ def eligibility_upsert(
 
     The days are ``days`` (ISO dates), or the ``newest_days`` latest days of the history, or every
     day when both are ``None``. All of them are computed in one pass (the day is a grouping key) and
-    written with dynamic partition overwrite, so partitions of other days are left untouched. Stock
-    rows only ever arrive, never vanish, so a processed day always has rows and its partition is
-    replaced.
+    written with dynamic partition overwrite, so partitions of other days are left untouched. Each
+    processed day also gets one row without report keys, so its partition is replaced even if no
+    row is eligible any more; ``stored_eligibility`` reads the history without those rows.
     """
     t = Tables(spark, tables_dir)
     history = t.inventory_history
@@ -175,14 +175,25 @@ def eligibility_upsert(
         last = t.inventory_history.select(F.max("create_dt")).scalar()
         history = history.where(F.col("create_dt") > F.date_sub(last, newest_days))
     report = elig.eligible_inventory(history, t.outlet_stores, t.item_hierarchy, None, rules, store_ids, by_day=True)
+    done = history.select("create_dt").distinct()
+    if days is not None:
+        asked = [(dt.date.fromisoformat(d),) for d in days]
+        done = done.union(spark.createDataFrame(asked, "create_dt date")).distinct()
+    rows = report.unionByName(done, allowMissingColumns=True)
     (
-        report.write.mode("overwrite")
+        rows.hint("rebalance", "create_dt")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("create_dt")
         .parquet(store_path)
     )
 
 
+def stored_eligibility(spark: SparkSession, store_path: str) -> DataFrame:
+    """The report rows of a day-partitioned eligibility history."""
+    return spark.read.parquet(store_path).where(F.col("DIV_NO").isNotNull())
+
+
 def eligibility_day_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a day-partitioned eligibility history, replacing the processed days on each run.
 
@@ -192,7 +203,7 @@ def eligibility_day_upsert(spark: SparkSession, tables_dir: str, out_dir: str |
     store_path = f"{_folder(spark, out_dir, 'eligibility_history')}/eligible_inventory"
     eligibility_upsert(spark, tables_dir, store_path)
     eligibility_upsert(spark, tables_dir, store_path, newest_days=3)
-    stored = spark.read.parquet(store_path)
+    stored = stored_eligibility(spark, store_path)
     return stored.select("create_dt", *[c for c in stored.columns if c != "create_dt"])
 
 

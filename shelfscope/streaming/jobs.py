@@ -120,20 +120,16 @@ def stream_unit_decisions(
     out_dir: str,
     checkpoint: str,
     cfg: PricingConfig = DEFAULT_PRICING,
-    dedup_window: str = "7 days",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Decide each arriving unit against static lookups and append its decision rows.
 
-    An exact copy of a unit row that arrives again is dropped by a de-duplication keyed on the
-    whole row, with state bounded by a watermark on ``last_update_ts``: copies arriving up to
-    ``dedup_window`` apart are caught, and a unit row older than the newest one seen by more than
-    that window counts as late. Identical decision rows of one batch are written once.
+    Units are narrowed to the columns a decision needs before they are compared, so a unit that is only
+    touched again gives no second decision, and one that arrives late is decided like any other. The
+    state holds one narrow row for each candidate unit. Identical decision rows of one batch are written
+    once.
     """
-    timed = units.withColumn("_event_ts", F.col("last_update_ts").cast("timestamp"))
-    unique = timed.withWatermark("_event_ts", dedup_window).dropDuplicates([*units.columns, "_event_ts"])
-    unique = unique.drop("_event_ts")
-    enriched = enr.priced_units(unique, specials, models, hierarchy, profiles, costs, market, cfg, dedupe_units=False)
+    enriched = enr.priced_units(units, specials, models, hierarchy, profiles, costs, market, cfg)
     decisions = pr.decision_columns(enriched, cfg)
     writer = _batch_writer(f"{out_dir}/decisions", lambda b: b.select(*DECISION_NAMES).distinct())
     return _start(decisions, "unit_decisions", "append", writer, checkpoint, trigger)

@@ -69,6 +69,9 @@ def test_day_upsert_replaces_only_its_day(spark):
     # a late row for the first day lands, and only that day is computed again
     spark.createDataFrame([stock(1, 5)], INVENTORY).write.mode("append").parquet(history)
     output_jobs.eligibility_upsert(spark, tables, store, ["2018-12-01"])
-    got = {r["create_dt"].day: r["ON_HAND"] for r in spark.read.parquet(store).collect()}
+    got = {r["create_dt"].day: r["ON_HAND"] for r in output_jobs.stored_eligibility(spark, store).collect()}
     assert got == {1: 8, 2: 4}
-    assert spark.read.parquet(store).where(F.col("create_dt") == dt.date(2018, 12, 1)).count() == 1
+    assert output_jobs.stored_eligibility(spark, store).where(F.col("create_dt") == dt.date(2018, 12, 1)).count() == 1
+    # no store is allowed any more: the day computed again is empty, the other one stays
+    output_jobs.eligibility_upsert(spark, tables, store, ["2018-12-01"], store_ids=["0000009"])
+    assert [r["create_dt"].day for r in output_jobs.stored_eligibility(spark, store).collect()] == [2]

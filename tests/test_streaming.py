@@ -91,7 +91,8 @@ def test_feed_stream_splits_good_and_bad_lines(spark):
 
 
 def test_unit_copies_in_later_batches_add_nothing(spark, sf0001):
-    from pyspark.sql import types as T
+    from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
     from shelfscope.plans.pricing_jobs import price_decisions
     from shelfscope.sources.tables import Tables
@@ -102,6 +103,9 @@ def test_unit_copies_in_later_batches_add_nothing(spark, sf0001):
     landing, out = folder(spark, "units-landing"), folder(spark, "units")
     units.write.parquet(f"{landing}/batch=000")
     units.limit(50).write.parquet(f"{landing}/batch=001")  # exact copies of units already seen
+    # the same units again, with an update time weeks behind the newest one
+    late = F.col("last_update_ts") - F.expr("INTERVAL 60 DAYS")
+    units.withColumn("last_update_ts", late).write.parquet(f"{landing}/batch=002")
     schema = T.StructType(units.schema.fields + [T.StructField("batch", T.IntegerType())])
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(
         landing
