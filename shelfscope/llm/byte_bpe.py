@@ -9,6 +9,7 @@ replayed once, however often it occurs.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import os
 import re
@@ -16,6 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -194,7 +196,7 @@ def _encoder(key: str, ranks: dict[bytes, int]) -> TextEncoder:
 def _slices(batch: pa.RecordBatch, column: str, most: int = 8_000_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``most`` bytes of ``column``, or one row."""
     start = size = 0
-    for row, length in enumerate(pa.compute.binary_length(batch.column(column)).fill_null(0).to_pylist()):
+    for row, length in enumerate(pc.binary_length(batch.column(column)).fill_null(0).to_pylist()):
         if size and size + length > most:
             yield batch.slice(start, row - start)
             start, size = row, 0
@@ -209,11 +211,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
     other columns and every row, repeated ones included, stay as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # one vocabulary file, of a fixed size
+    name = hashlib.sha256(b"\n".join(sorted(ranks, key=ranks.get))).hexdigest()
     kept = docs.drop(ids)
     schema = kept.withColumn(ids, F.lit(b"")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(str(shared.id), shared.value)
+        encoder = _encoder(name, shared.value)
         for whole in batches:
             for batch in _slices(whole, text):
                 found = pa.array(encoder.encode(batch.column(text).to_pylist()), pa.binary())
