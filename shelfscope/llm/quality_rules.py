@@ -24,13 +24,15 @@ MOST_REPEATED_PERCENT = 30
 LEAST_WORDS_TO_COMPARE = 50
 COMMON_WORDS = 12
 MOST_DISTANCE = 0.33
-# Letters, upper-case letters, digits, white space, marks that end or part sentences, and all others.
-CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}\p{Lm}", r"\p{Lu}\p{Lt}", r"\p{N}", r"\s", r".,;:!?'()\-")
+# Classes of characters that are not letters: digits, white space, marks that end or part sentences.
+OTHER_CLASSES = (r"\p{N}", r"\s", r".,;:!?'()\-")
+CHARACTER_CLASSES = 3 + len(OTHER_CLASSES)
+
 
 
 def words_of(text: Column) -> Column:
     """The words of a text: runs of anything but ASCII white space; none for null."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), lambda word: word != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -95,10 +97,16 @@ def base_failed() -> Column:
 
 
 def character_counts(text: Column) -> Column:
-    """The number of characters of each class, the last for all others."""
-    known = [F.length(text) - F.length(F.regexp_replace(text, f"[{kind}]+", "")) for kind in CHARACTER_CLASSES]
-    rest = F.length(F.regexp_replace(text, f"[{''.join(CHARACTER_CLASSES)}]+", ""))
-    return F.array(*(value.cast("double") for value in [*known, rest]))
+    """The number of upper-case letters, of other letters, of ``OTHER_CLASSES`` and of all other characters."""
+    upper = F.length(F.regexp_replace(text, r"[^\p{Lu}\p{Lt}]+", ""))
+
+    def counts(others: Column) -> Column:
+        # Few characters are no letters, so the classes among them are cheap to tell apart.
+        known = [F.length(others) - F.length(F.regexp_replace(others, f"[{kind}]+", "")) for kind in OTHER_CLASSES]
+        rest = F.length(F.regexp_replace(others, f"[{''.join(OTHER_CLASSES)}]+", ""))
+        return F.array(*(value.cast("double") for value in [upper, F.length(text) - F.length(others) - upper, *known, rest]))
+
+    return _let(F.regexp_replace(text, r"\p{L}+", ""), counts)
 
 
 def common_word_counts(words: Column, common: Column) -> Column:
@@ -131,7 +139,7 @@ def language_references(docs: DataFrame) -> DataFrame:
     Texts without a language form one of their own.
     """
     texts = docs.filter(F.col("text").isNotNull())
-    counts = [F.sum(F.get("counts", F.lit(kind))) for kind in range(len(CHARACTER_CLASSES) + 1)]
+    counts = [F.sum(F.get("counts", F.lit(kind))) for kind in range(CHARACTER_CLASSES)]
     characters = texts.select("lang", character_counts(F.col("text")).alias("counts")).groupBy("lang").agg(F.array(*counts).alias("characters"))
     words = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("times"))
     words = stored(words, "language-word-counts")
