@@ -28,6 +28,8 @@ LONGEST_WORD = 64
 # About the inverse of a character's probability; keeps products over a word near 1.
 CHARACTER_SCALE = 12.0
 REMEMBERED_WORDS = 300_000
+# Texts whose words are held in memory together.
+TEXTS_AT_ONCE = 250
 
 
 def read_pieces(path: str) -> dict[str, int]:
@@ -40,57 +42,104 @@ def read_pieces(path: str) -> dict[str, int]:
     }
 
 
+class PieceTree:
+    """The vocabulary as a tree of characters, followed from every place of many words at once."""
+
+    def __init__(self, pieces: dict[str, int]):
+        nodes, keys, ids = {"": 0}, [], [-1]
+        for piece, number in pieces.items():
+            for stop in range(1, len(piece) + 1):
+                if piece[:stop] not in nodes:
+                    nodes[piece[:stop]] = len(ids)
+                    keys.append(nodes[piece[: stop - 1]] << 21 | ord(piece[stop - 1]))
+                    ids.append(-1)
+            ids[nodes[piece]] = number
+        order = np.argsort(keys)
+        self.keys, self.children, self.ids = np.array(keys, np.int64)[order], order + 1, np.array(ids)
+
+    def matches(self, characters: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """For each length: the places at which pieces of that length start, the length, and the pieces' ids.
+
+        The last character must be one that no piece has.
+        """
+        starts, nodes, length = np.arange(len(characters)), np.zeros(len(characters), np.int64), 0
+        while len(starts):
+            wanted = nodes << 21 | characters[starts + length]
+            at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+            known = self.keys[at] == wanted
+            starts, nodes, length = starts[known], self.children[at[known]], length + 1
+            whole = self.ids[nodes] >= 0
+            yield starts[whole], length, self.ids[nodes[whole]]
+
+
 class Lattice:
-    """Every vocabulary piece at every place of many words: the edges that segmentations follow."""
-
-    def __init__(self, words: list[str], pieces: dict[str, int], longest_piece: int):
-        word_of, starts, stops, ids = [], [], [], []
-        for number, word in enumerate(words):
-            size = len(word)
-            for start in range(size):
-                for stop in range(start + 1, min(size, start + longest_piece) + 1):
-                    piece = pieces.get(word[start:stop])
-                    if piece is None:
-                        if stop > start + 1:
-                            continue
-                        piece = 0
-                    word_of.append(number)
-                    starts.append(start)
-                    stops.append(stop)
-                    ids.append(piece)
-        self.sizes = np.array([len(word) for word in words], np.int64)
-        by_start = np.argsort(np.array(starts, np.int64), kind="stable")
-        self.words, self.starts, self.stops, self.ids = (
-            np.array(values, np.int64)[by_start] for values in (word_of, starts, stops, ids)
-        )
-        self.steps = np.searchsorted(self.starts, np.arange(self.sizes.max(initial=0) + 1))
-        self.scale = CHARACTER_SCALE ** (self.stops - self.starts)
+    """Every vocabulary piece at every place of many words: the edges that segmentations follow.
+
+    Words have no white space and up to ``LONGEST_WORD`` characters. They stand one behind the other, each
+    followed by a line end, so a place is one number; the line end's place is the end of its word.
+    """
+
+    def __init__(self, words: list[str], tree: PieceTree):
+        text = "".join(word + "\n" for word in words)
+        characters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        self.sizes = np.fromiter(map(len, words), np.int64, len(words))
+        self.lasts = np.cumsum(self.sizes + 1) - 1
+        self.firsts = self.lasts - self.sizes
+        self.places = len(characters)
+        found = list(tree.matches(characters))
+        without = np.ones(self.places, bool)  # characters that are no piece themselves
+        without[self.lasts] = False
+        for starts, length, _ in found[:1]:
+            without[starts] = False
+        alone = np.flatnonzero(without)
+        found.append((alone, 1, np.zeros(len(alone), np.int64)))
+        starts, ids = (np.concatenate([match[part] for match in found]) for part in (0, 2))
+        lengths = np.repeat([length for _, length, _ in found], [len(match[0]) for match in found])
+        within = (np.arange(self.places) - np.repeat(self.firsts, self.sizes + 1)).astype(np.uint8)
+        order = np.argsort(within[starts], kind="stable")
+        self.starts, self.stops, self.ids = starts[order], (starts + lengths)[order], ids[order]
+        self.scale = CHARACTER_SCALE ** lengths[order]
+        self.within = within
+
+    def _steps(self, within: np.ndarray) -> list[slice]:
+        """The stretches of equal values in a sorted array."""
+        bounds = np.searchsorted(within, np.arange(int(within.max(initial=0)) + 2))
+        return [slice(start, stop) for start, stop in zip(bounds[:-1], bounds[1:], strict=True)]
 
     def forward(self, weights: np.ndarray) -> np.ndarray:
-        """Per word and place: the summed weight of all segmentations up to there."""
-        reached = np.zeros((len(self.sizes), self.sizes.max(initial=0) + 1))
-        reached[:, 0] = 1
-        for start, stop in zip(self.steps, [*self.steps[1:], len(self.starts)], strict=True):
-            edge = slice(start, stop)
-            reached[self.words[edge], self.stops[edge]] += reached[self.words[edge], self.starts[edge]] * weights[edge]
+        """Per place: the summed weight of all segmentations from the word's start to there.
+
+        ``weights`` has a row for each edge, and may have a column for each of several models.
+        """
+        reached = np.zeros((self.places, *weights.shape[1:]))
+        reached[self.firsts] = 1
+        for edge in self._steps(self.within[self.starts]):
+            # Edges from the same place of a word end at different ones, so no sum is lost.
+            reached[self.stops[edge]] += reached[self.starts[edge]] * weights[edge]
         return reached
 
+    def backward(self, weights: np.ndarray) -> np.ndarray:
+        """Per place: the summed weight of all segmentations from there to the word's end."""
+        left = np.zeros(self.places)
+        left[self.lasts] = 1
+        order = np.argsort(self.within[self.stops], kind="stable")
+        for step in self._steps(self.within[self.stops[order]])[::-1]:
+            edge = order[step]
+            left[self.starts[edge]] += left[self.stops[edge]] * weights[edge]
+        return left
+
     def log_totals(self, probabilities: np.ndarray) -> np.ndarray:
-        """The log-probability of each word, over all its segmentations."""
-        reached = self.forward(probabilities[self.ids] * self.scale)
-        return np.log(reached[np.arange(len(self.sizes)), self.sizes]) - self.sizes * np.log(CHARACTER_SCALE)
+        """The log-probability of each word over all its segmentations, with a column for each row of ``probabilities``."""
+        reached = self.forward(probabilities.T[self.ids] * self.scale[:, None])
+        return np.log(reached[self.lasts]) - self.sizes[:, None] * np.log(CHARACTER_SCALE)
 
     def expected(self, probabilities: np.ndarray, times: np.ndarray) -> np.ndarray:
-        """How often each edge is used on average, for words that occur ``times``."""
+        """How often each piece is used on average, for words that occur ``times``."""
         weights = probabilities[self.ids] * self.scale
-        reached = self.forward(weights)
-        left = np.zeros_like(reached)
-        left[np.arange(len(self.sizes)), self.sizes] = 1
-        for start, stop in zip(self.steps[::-1], [len(self.starts), *self.steps[:0:-1]], strict=True):
-            words = self.words[start:stop]
-            np.add.at(left, (words, self.starts[start:stop]), left[words, self.stops[start:stop]] * weights[start:stop])
-        through = reached[self.words, self.starts] * weights * left[self.words, self.stops]
-        return through * (times / reached[np.arange(len(self.sizes)), self.sizes])[self.words]
+        reached, left = self.forward(weights), self.backward(weights)
+        share = np.repeat(times / reached[self.lasts], self.sizes + 1)
+        used = reached[self.starts] * weights * left[self.stops] * share[self.starts]
+        return np.bincount(self.ids, used, len(probabilities))
 
 
 @dataclass
@@ -99,7 +148,7 @@ class LanguageModel:
 
     languages: list[str]
     probabilities: np.ndarray
-    pieces: dict[str, int]
+    tree: PieceTree
 
 
 def words_of(text: str) -> list[str]:
@@ -133,7 +182,7 @@ def train(docs: DataFrame, pieces: dict[str, int], text: str = "text", lang: str
     counts = labelled.mapInArrow(count, "lang string, word string, times long")
     words = stored(counts.groupBy("lang", "word").agg(F.sum("times").alias("times")), "language-words")
     languages = sorted(row.lang for row in words.select("lang").distinct().collect())
-    size, longest = max(pieces.values()) + 1, max(map(len, pieces))
+    size, tree = max(pieces.values()) + 1, PieceTree(pieces)
     probabilities = np.full((len(languages), size), 1 / size)
     for _ in range(rounds if languages else 0):
         given = probabilities
@@ -146,8 +195,7 @@ def train(docs: DataFrame, pieces: dict[str, int], text: str = "text", lang: str
                 for number, name in enumerate(languages):
                     own = names == name
                     if own.any():
-                        lattice = Lattice(some[own].tolist(), pieces, longest)
-                        np.add.at(totals[number], lattice.ids, lattice.expected(given[number], times[own]))
+                        totals[number] += Lattice(some[own].tolist(), tree).expected(given[number], times[own])
             number, piece = np.nonzero(totals)
             yield pa.RecordBatch.from_pydict({"number": number, "piece": piece, "times": totals[number, piece]})
 
@@ -156,7 +204,7 @@ def train(docs: DataFrame, pieces: dict[str, int], text: str = "text", lang: str
         expected = np.full_like(given, 0.1)  # so that no piece is impossible in a language
         expected[found["number"], found["piece"]] += found["times"]
         probabilities = expected / expected.sum(axis=1, keepdims=True)
-    return LanguageModel(languages, probabilities, pieces)
+    return LanguageModel(languages, probabilities, tree)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", lang_pred: str = "lang_pred", score: str = "score") -> DataFrame:
@@ -172,10 +220,9 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", lang_pre
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        longest = max(map(len, model.pieces))
         rows: dict[str, int] = {}
         logs = np.zeros((0, len(model.languages)))
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
             texts = [value if model.languages and any(map(str.isalpha, value or "")) else "" for value in batch.column(text).to_pylist()]
             found = [words_of(value) for value in texts]
             if len(rows) > REMEMBERED_WORDS:
@@ -184,8 +231,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", lang_pre
             for at in range(0, len(new), 20_000):
                 some = new[at : at + 20_000]
                 parts = [_stretches(word) for word in some]
-                lattice = Lattice([part for word in parts for part in word], model.pieces, longest)
-                totals = np.stack([lattice.log_totals(row) for row in model.probabilities], axis=1)
+                totals = Lattice([part for word in parts for part in word], model.tree).log_totals(model.probabilities)
                 firsts = np.cumsum([0, *map(len, parts)])[:-1]
                 rows.update(zip(some, range(len(rows), len(rows) + len(some)), strict=True))
                 logs = np.concatenate([logs, np.add.reduceat(totals, firsts)])

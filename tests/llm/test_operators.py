@@ -147,3 +147,24 @@ def test_held_out_labels_and_languages_are_told(spark, data_root):
     languages = {row.doc_id: row.lang for row in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").collect()}
     told = [row for row in language_id.document_languages(spark, folder).collect() if row.held_out and languages[row.doc_id]]
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in told]) > 0.97
+
+
+def test_word_totals_sum_over_every_segmentation():
+    pieces = {"a": 1, "ab": 2, "b": 3, "aba": 4, "ba": 5}
+    probabilities = np.array([[0.01, 0.3, 0.2, 0.1, 0.05, 0.04], [0.02, 0.1, 0.1, 0.2, 0.3, 0.01]])
+
+    def cuts(word: str) -> list[list[int]]:
+        if not word:
+            return [[]]
+        known = [(stop, pieces.get(word[:stop], 0 if stop == 1 else None)) for stop in range(1, len(word) + 1)]
+        return [[piece, *rest] for stop, piece in known if piece is not None for rest in cuts(word[stop:])]
+
+    words = ["a", "abab", "xaba\0ab", "日本", "babaabab"]
+    lattice = language_id.Lattice(words, language_id.PieceTree(pieces))
+    expected = np.zeros(6)
+    for word, totals in zip(words, np.exp(lattice.log_totals(probabilities)), strict=True):
+        chances = [probabilities[:, cut].prod(axis=1) for cut in cuts(word)]
+        assert np.allclose(totals, sum(chances))
+        for cut, chance in zip(cuts(word), chances, strict=True):
+            np.add.at(expected, cut, 2 * chance[0] / totals[0])
+    assert np.allclose(lattice.expected(probabilities[0], np.full(len(words), 2)), expected)
