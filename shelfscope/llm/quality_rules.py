@@ -29,7 +29,6 @@ OTHER_CLASSES = (r"\p{N}", r"\s", r".,;:!?'()\-")
 CHARACTER_CLASSES = 3 + len(OTHER_CLASSES)
 
 
-
 def words_of(text: Column) -> Column:
     """The words of a text: runs of anything but ASCII white space; none for null."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")
@@ -43,9 +42,17 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def repeated_words(words: Column, size: int = WINDOW_WORDS) -> Column:
     """How many words lie in a run of ``size`` words that the text holds at least twice."""
 
+    def with_later(step: int) -> Callable[[Column], Column]:
+        """Each hash combined with the one ``step`` places on."""
+        return lambda hashes: F.zip_with(hashes, F.slice(hashes, step + 1, F.size(hashes)), lambda one, later: F.xxhash64(one, later))
+
     def runs(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(hashes) - (size - 1))
-        return F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at, size)))
+        covers = 1
+        while covers < size:
+            step = min(covers, size - covers)
+            hashes, covers = _let(hashes, with_later(step)), covers + step
+        # The last hashes lack words.
+        return _let(hashes, lambda found: F.slice(found, 1, F.size(found) - (size - 1)))
 
     def covered(found: Column) -> Column:
         # Equal runs lie side by side once sorted.
@@ -66,7 +73,7 @@ def repeated_words(words: Column, size: int = WINDOW_WORDS) -> Column:
         return F.when(F.size(F.array_distinct(found)) == F.size(found), 0).otherwise(_let(placed, covered))
 
     hashes = F.transform(words, lambda word: F.xxhash64(word))
-    return F.when(F.size(words) <= size, 0).otherwise(_let(_let(hashes, runs), count))
+    return F.when(F.size(words) <= size, 0).otherwise(_let(runs(hashes), count))
 
 
 def repeated_lines(text: Column) -> Column:
@@ -84,7 +91,7 @@ def with_base_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         "text",
         "words",
         F.size("words").cast("long").alias("n_words"),
-        F.coalesce(F.length(F.regexp_replace("text", WHITE_SPACE, "")), F.lit(0)).cast("long").alias("word_chars"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.coalesce(symbols, F.lit(0)).cast("long").alias("n_symbols"),
         repeated_lines(F.col("text")).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
@@ -133,15 +140,12 @@ def distance(one: Column, other: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda total, value: total + value) / 2, F.lit(0.0)))
 
 
-def language_references(docs: DataFrame) -> DataFrame:
-    """Per ``lang`` of ``docs`` (``lang``, ``text``), over all its texts: ``common`` words and both histograms.
+def common_words(docs: DataFrame) -> DataFrame:
+    """Per ``lang`` of ``docs`` (``lang``, ``text``), over all its texts: its ``common`` words and how often they occur.
 
-    Texts without a language form one of their own.
+    The last of ``common_times`` is for all other words. Texts without a language form one of their own.
     """
-    texts = docs.filter(F.col("text").isNotNull())
-    counts = [F.sum(F.get("counts", F.lit(kind))) for kind in range(CHARACTER_CLASSES)]
-    characters = texts.select("lang", character_counts(F.col("text")).alias("counts")).groupBy("lang").agg(F.array(*counts).alias("characters"))
-    words = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("times"))
+    words = docs.select("lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("times"))
     words = stored(words, "language-word-counts")
     # Spark keeps only the commonest words of each task before it brings a language's words together.
     order = Window.partitionBy("lang").orderBy(F.desc("times"), "word")
@@ -149,19 +153,10 @@ def language_references(docs: DataFrame) -> DataFrame:
     listed = F.array_sort(F.collect_list(F.struct("place", "word", F.col("times").cast("double").alias("times"))))
     top = top.groupBy("lang").agg(listed.alias("top"))
     totals = words.groupBy(F.col("lang").alias("of_total")).agg(F.sum("times").alias("total"))
-    joined = top.join(totals, F.col("lang").eqNullSafe(F.col("of_total"))).join(
-        characters.withColumnRenamed("lang", "of_characters"), F.col("lang").eqNullSafe(F.col("of_characters"))
-    )
+    joined = top.join(totals, F.col("lang").eqNullSafe(F.col("of_total")))
     rest = F.col("total") - F.aggregate("top.times", F.lit(0.0), lambda total, value: total + value)
-    return stored(
-        joined.select(
-            F.col("lang").alias("of_lang"),
-            F.col("top.word").alias("common"),
-            F.concat("top.times", F.array(rest)).alias("common_times"),
-            F.col("characters").alias("of_characters"),
-        ),
-        "language-references",
-    )
+    columns = [F.col("lang").alias("of_lang"), F.col("top.word").alias("common"), F.concat("top.times", F.array(rest)).alias("common_times")]
+    return stored(joined.select(*columns), "common-words")
 
 
 def judge(docs: DataFrame, most_distance: float = MOST_DISTANCE) -> DataFrame:
@@ -169,18 +164,32 @@ def judge(docs: DataFrame, most_distance: float = MOST_DISTANCE) -> DataFrame:
 
     A text is kept if it passes the base rules and neither histogram is further than ``most_distance``
     from its language's. Texts of fewer than ``LEAST_WORDS_TO_COMPARE`` words are not compared. A null text
-    has no words and fails. Returns ``row``, the unchanged row as a struct, and the new columns.
+    has no words and fails. Returns ``row``, the row as a struct without its text, and the new columns.
     """
-    references = language_references(docs.select("lang", "text"))
+    common = common_words(docs.select("lang", "text"))
     counted = with_base_counts(docs).withColumn("base_failed", base_failed())
-    joined = counted.join(references, F.col("row.lang").eqNullSafe(F.col("of_lang")), "left")
+    counted = counted.join(common, F.col("row.lang").eqNullSafe(F.col("of_lang")), "left")
     compare = ~F.col("base_failed") & (F.col("n_words") >= LEAST_WORDS_TO_COMPARE)
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    # Both histograms of a text are worked out once, for its language's sums and for its own distances.
+    measured = stored(
+        counted.select(
+            F.col("row").dropFields("text").alias("row"),
+            *columns,
+            character_counts(F.col("text")).alias("characters"),
+            F.when(compare, common_word_counts(F.col("words"), F.col("common"))).alias("word_counts"),
+        ),
+        "measured-texts",
+    )
+    sums = [F.sum(F.get("characters", F.lit(kind))) for kind in range(CHARACTER_CLASSES)]
+    characters = measured.groupBy(F.col("row.lang").alias("of_characters")).agg(F.array(*sums).alias("all_characters"))
+    joined = measured.join(common.drop("common"), F.col("row.lang").eqNullSafe(F.col("of_lang")), "left")
+    joined = joined.join(characters, F.col("row.lang").eqNullSafe(F.col("of_characters")), "left")
     joined = joined.withColumns({
-        "character_distance": F.when(compare, distance(character_counts(F.col("text")), F.col("of_characters"))),
-        "word_distance": F.when(compare, distance(common_word_counts(F.col("words"), F.col("common")), F.col("common_times"))),
+        "character_distance": F.when(compare, distance(F.col("characters"), F.col("all_characters"))),
+        "word_distance": F.when(compare, distance(F.col("word_counts"), F.col("common_times"))),
     })
     far = F.greatest("character_distance", "word_distance") > most_distance
-    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     kept = ~F.col("base_failed") & ~F.coalesce(far, F.lit(False))
     return joined.select("row", *columns, kept.alias("kept"), "character_distance", "word_distance")
 
