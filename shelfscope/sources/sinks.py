@@ -30,7 +30,12 @@ def delimited_scan(spark: SparkSession, path: str, schema: T.StructType, sep: st
 def external_table(
     spark: SparkSession, name: str, schema: T.StructType, path: str, comment: str = "", sep: str = HIVE_TEXT_SEPARATOR
 ) -> DataFrame:
-    """Declare (or re-declare) a catalog table over existing delimited text files; the files are kept."""
+    """Declare (or re-declare) a catalog table over existing delimited text files; the files are kept.
+
+    A managed table of that name is refused, since dropping it would delete its data.
+    """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; choose another name")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     options = {**RAW_TEXT_READ, "sep": sep}
     spark.catalog.createTable(name, path=path, source="csv", schema=schema, description=comment, **options)

@@ -11,6 +11,7 @@ from shelfscope.operators import report as rep
 from shelfscope.plans import output_jobs
 from shelfscope.plans.pricing_jobs import price_decisions
 from shelfscope.session import checkpoint_root
+from shelfscope.sources import sinks
 from tests.helpers import normalise, spark_rows
 
 
@@ -75,3 +76,21 @@ def test_day_upsert_replaces_only_its_day(spark):
     # no store is allowed any more: the day computed again is empty, the other one stays
     output_jobs.eligibility_upsert(spark, tables, store, ["2018-12-01"], store_ids=["0000009"])
     assert [r["create_dt"].day for r in output_jobs.stored_eligibility(spark, store).collect()] == [2]
+
+
+def test_a_managed_table_is_never_replaced_by_an_external_one(spark, tmp_path):
+    spark.range(3).write.saveAsTable("kept_numbers")
+    try:
+        with pytest.raises(ValueError, match="managed"):
+            sinks.external_table(spark, "kept_numbers", spark.table("kept_numbers").schema, str(tmp_path))
+        assert spark.table("kept_numbers").count() == 3
+    finally:
+        spark.sql("DROP TABLE kept_numbers")
+
+
+def test_an_external_table_is_declared_again_and_keeps_its_files(spark, tmp_path):
+    spark.range(3).selectExpr("cast(id as string) AS value").write.text(str(tmp_path / "numbers"))
+    for _ in range(2):
+        found = sinks.external_table(spark, "text_numbers", spark.range(1).schema, str(tmp_path / "numbers"))
+        assert sorted(row.id for row in found.collect()) == [0, 1, 2]
+    spark.sql("DROP TABLE text_numbers")
