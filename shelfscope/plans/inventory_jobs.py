@@ -9,6 +9,8 @@ conditional aggregates instead of multiplying rows.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,7 +42,7 @@ def stock_change_between_days(spark: SparkSession, tables_dir: str) -> DataFrame
     also happens on the day after its last present day of a run (back to 0). Both come from one
     window pass over each key's present days, ordered by day, each present day giving one or two
     change rows; no calendar is materialised. The last day of the history is a scalar subquery
-    over the daily totals (it reuses their shuffle), not a value fetched to the driver.
+    with a scan of its own that reads one column, not a value fetched to the driver.
     """
     history = Tables(spark, tables_dir).inventory_history
     daily = history.groupBy(*STOCK_KEY, "create_dt").agg(
@@ -112,18 +114,19 @@ AUDITED_CODES = ["division_nbr", "line_nbr", "subline_nbr", "class_nbr", "item_n
 def code_width_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per day and column whose code is not exactly its width in ASCII digits, with an example.
 
-    One aggregation pass computes every column's count and smallest bad value per day; the small
-    per-day result is then unpivoted into one row per column.
+    Only rows with a bad code are aggregated, since the smallest text of a group takes a sort. One pass
+    computes every column's count and smallest bad value per day; the small per-day result is then
+    unpivoted into one row per column.
     """
     history = Tables(spark, tables_dir).inventory_history
+    bad = {name: ~is_code(name, CODE_WIDTHS[name]) for name in AUDITED_CODES}
     measures = []
     for name in AUDITED_CODES:
-        bad = ~is_code(name, CODE_WIDTHS[name])
         measures += [
-            F.sum(bad.cast("long")).alias(f"{name}__bad"),
-            F.min(F.when(bad, F.col(name))).alias(f"{name}__example"),
+            F.sum(bad[name].cast("long")).alias(f"{name}__bad"),
+            F.min(F.when(bad[name], F.col(name))).alias(f"{name}__example"),
         ]
-    per_day = history.groupBy("create_dt").agg(*measures)
+    per_day = history.where(reduce(or_, bad.values())).groupBy("create_dt").agg(*measures)
     stack = ", ".join(f"'{n}', `{n}__bad`, `{n}__example`" for n in AUDITED_CODES)
     long = per_day.select(
         "create_dt", F.expr(f"stack({len(AUDITED_CODES)}, {stack}) as (column_name, bad_rows, example)")
