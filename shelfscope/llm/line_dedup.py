@@ -1,8 +1,8 @@
 """Remove passages of several lines that a corpus repeats, wherever they stand in a document.
 
-Texts are cut into chunks of whole lines. Whether a chunk ends after a line depends only on a rolling hash
-over that line and the one before, so lines put in or taken out elsewhere do not move the other cuts, and
-a shared passage falls into the same chunks in every document.
+Every two neighbouring lines of every text are looked up. If both lines of a pair stand together earlier,
+they are a repeat; a longer passage is repeated exactly where each of its pairs is, so passages of any length
+are found whole, whatever surrounds them.
 """
 
 from __future__ import annotations
@@ -16,96 +16,115 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.tables import read_table, stored
 
-# A chunk ends after about one line in so many.
-LINES_PER_CHUNK = 3
-# Shorter chunks, such as a signature, are left where they are.
-LEAST_CHUNK_CHARS = 80
-_FACTOR, _MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
+# Shorter passages, such as a signature, are left where they are.
+LEAST_PASSAGE_CHARS = 80
 
 
-def chunk_spans(text: str | None) -> list[tuple[int, int]]:
-    """Start and end, in characters, of each chunk with at least two lines that are not blank."""
-    spans, start, at, before, filled = [], 0, 0, 0, 0
+def line_pairs(text: str | None) -> list[tuple[int, int]]:
+    """Start and end, in characters, of every two neighbouring lines; blank lines are passed over."""
+    spans, at, before = [], 0, None
     for line in text.splitlines(keepends=True) if text else []:
-        at += len(line)
-        words = line.strip()
-        if not words:
-            continue
-        filled += 1
-        own = xxhash.xxh3_64_intdigest(words)
-        rolled, before = (before * _FACTOR + own) & _MASK, own
-        if (rolled >> 32) % LINES_PER_CHUNK == 0:
-            if filled > 1 and at - start >= LEAST_CHUNK_CHARS:
-                spans.append((start, at))
-            start, filled = at, 0
-    if filled > 1 and at - start >= LEAST_CHUNK_CHARS:
-        spans.append((start, at))
+        start, at = at, at + len(line)
+        if not line.isspace():
+            if before is not None:
+                spans.append((before, at))
+            before = start
     return spans
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def passages(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Repeated pairs that share lines joined to whole passages; those under ``LEAST_PASSAGE_CHARS`` go."""
+    found: list[tuple[int, int]] = []
+    for start, stop in sorted(spans):
+        if found and start < found[-1][1]:
+            found[-1] = (found[-1][0], max(stop, found[-1][1]))
+        else:
+            found.append((start, stop))
+    return [(start, stop) for start, stop in found if stop - start >= LEAST_PASSAGE_CHARS]
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The place and digest of each pair of lines."""
+    for batch in batches:
+        rows, starts, stops, digests = [], [], [], []
+        for row, text in enumerate(batch.column("text").to_pylist()):
+            for start, stop in line_pairs(text):
+                rows.append(row)
+                starts.append(start)
+                stops.append(stop)
+                digests.append(xxhash.xxh3_64_intdigest(text[start:stop].strip()) - (1 << 63))
+        keys = [batch.column(name).take(pa.array(rows, pa.int64())) for name in ("doc_id", "text_hash")]
+        places = [pa.array(values, pa.int64()) for values in (starts, stops, digests)]
+        yield pa.RecordBatch.from_arrays([*keys, *places], ["doc_id", "text_hash", "start", "stop", "digest"])
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of each of the pairs listed in ``pairs``."""
     for batch in batches:
-        rows: list[tuple] = []
-        keys = zip(*(batch.column(name).to_pylist() for name in ("doc_id", "text_hash", "text")), strict=True)
-        for doc_id, text_hash, text in keys:
-            for start, stop in chunk_spans(text):
-                chunk = text[start:stop].strip()
-                rows.append((doc_id, text_hash, start, stop, xxhash.xxh3_64_intdigest(chunk) - (1 << 63), chunk))
-        columns = list(zip(*rows, strict=True)) or [()] * 6
-        kinds = [batch.schema.field("doc_id").type, *[pa.int64()] * 4, pa.string()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(values, kind) for values, kind in zip(columns, kinds, strict=True)],
-            ["doc_id", "text_hash", "start", "stop", "digest", "chunk"],
-        )
+        rows, pairs, texts = [], [], []
+        for row, (text, listed) in enumerate(zip(batch.column("text").to_pylist(), batch.column("pairs").to_pylist(), strict=True)):
+            for pair in listed:
+                rows.append(row)
+                pairs.append(pair)
+                texts.append(text[pair["start"] : pair["stop"]].strip())
+        keys = [batch.column(name).take(pa.array(rows, pa.int64())) for name in ("doc_id", "text_hash")]
+        places = [pa.array([pair[name] for pair in pairs], pa.int64()) for name in ("start", "stop", "digest")]
+        yield pa.RecordBatch.from_arrays([*keys, *places, pa.array(texts, pa.string())], ["doc_id", "text_hash", "start", "stop", "digest", "lines"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
+        texts, removed = [], []
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
-            if spans:
-                cuts = sorted((span["start"], span["stop"]) for span in spans)
+            cuts = passages([(span["start"], span["stop"]) for span in spans or ()])
+            if cuts:
                 text = "".join(text[before:start] for before, start in zip([0, *(stop for _, stop in cuts)], [*(start for start, _ in cuts), None], strict=True))
             texts.append(text)
-        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+            removed.append(len(cuts))
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), pa.array(removed, pa.int32())], ["row", "text", "n_removed"])
 
 
-def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Cut chunks that also stand earlier out of the texts of ``docs`` (``doc_id``, ``text``, any others).
+def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+    """Cut passages of two or more lines that also stand earlier out of the texts of ``docs`` (``doc_id``, ``text``, any others).
 
-    The first place, by id and position, keeps its chunk. Chunks count as repeated only if their texts are
-    equal byte by byte, apart from white space around them. Returns ``row``, the unchanged row as a struct;
-    ``text``, what is left; and ``n_removed``, the number of chunks cut. A null text stays null. Rows equal
-    in id and text are treated alike.
+    The first place, by id and position, keeps its lines. Lines count as repeated only if their texts are
+    equal byte by byte, apart from white space around each pair. Returns ``row``, the unchanged row as a
+    struct; ``text``, what is left; and ``n_removed``, the number of passages cut. A null text stays null.
+    Rows equal in id and text are treated alike.
     """
     keyed = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), "text")
     source = keyed.select("doc_id", "text_hash", "text")
-    kind = source.schema["doc_id"].dataType.simpleString()
-    chunks = stored(
-        source.mapInArrow(_chunks, f"doc_id {kind}, text_hash long, start long, stop long, digest long, chunk string"), "line-chunks"
-    )
-    shared = chunks.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
-    likely = chunks.join(shared, "digest", "left_semi").withColumn("place", F.struct("doc_id", "text_hash", "start"))
-    # Grouping by the text itself compares the bytes of chunks with equal digests.
-    first = likely.groupBy("digest", "chunk").agg(F.min("place").alias("first"))
-    again = likely.join(first, ["digest", "chunk"]).filter("place != first")
-    spans = again.groupBy(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash")).agg(
-        F.collect_set(F.struct("start", "stop")).alias("spans")
-    )
-    spans = stored(spans, "repeated-chunks")
+    place = f"doc_id {source.schema['doc_id'].dataType.simpleString()}, text_hash long, start long, stop long, digest long"
+
+    def by_text(pairs: DataFrame, name: str, *columns: str) -> DataFrame:
+        listed = pairs.groupBy(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash")).agg(F.collect_set(F.struct(*columns)).alias(name))
+        return stored(listed, f"repeated-{name}")
+
     same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash"))
-    joined = keyed.join(spans, same, "left").select("row", "text", "spans")
-    return joined.mapInArrow(_cut, joined.schema).select("row", "text", F.coalesce(F.size("spans"), F.lit(0)).alias("n_removed"))
+    # Only pairs whose digest occurs again need their texts, which are most of the data.
+    pairs = stored(source.mapInArrow(_digests, place), "line-pairs")
+    shared = pairs.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
+    likely = by_text(pairs.join(shared, "digest", "left_semi"), "pairs", "start", "stop", "digest")
+    texts = source.join(likely, same).select("doc_id", "text_hash", "text", "pairs").mapInArrow(_texts, f"{place}, lines string")
+    texts = stored(texts.withColumn("place", F.struct("doc_id", "text_hash", "start", "stop")), "pair-texts")
+    # Grouping by the text itself compares the bytes of pairs with equal digests.
+    first = texts.groupBy("digest", "lines").agg(F.min("place").alias("first"))
+    again = texts.join(first, ["digest", "lines"]).filter("place != first")
+    # Of three equal lines in a row the middle one belongs to the first pair and stays.
+    overlaps = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_hash") == F.col("text_hash"))
+    again = again.withColumn("start", F.when(overlaps, F.greatest("start", "first.stop")).otherwise(F.col("start")))
+    joined = keyed.join(by_text(again, "spans", "start", "stop"), same, "left").select("row", "text", "spans")
+    return joined.mapInArrow(_cut, joined.select("row", "text", F.lit(0).alias("n_removed")).schema)
 
 
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's text without repeated passages, and how many chunks and characters were cut."""
-    found = remove_repeated_chunks(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    """Every document's text without repeated passages, and how many passages and characters were cut."""
+    found = remove_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     cut = F.coalesce(F.length("row.text") - F.length("text"), F.lit(0))
     return found.select("row.doc_id", "text", F.col("n_removed").cast("long").alias("n_removed"), cut.cast("long").alias("n_chars_removed"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents without repeated passages; one of which nothing but white space is left goes."""
-    found = remove_repeated_chunks(docs).filter((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    found = remove_repeated_passages(docs).filter((F.col("n_removed") == 0) | (F.trim("text") != ""))
     return found.select(*(F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns))

@@ -127,6 +127,19 @@ def test_repeated_passages_keep_their_first_place(spark, write_documents):
     assert len(found[2].text) < len(rows[1][1]) / 2 and found[2].text.startswith("other")
 
 
+def test_short_passages_are_found_whole(spark, write_documents):
+    passages = {size: "".join(f"line {at} of a passage of {size} lines that stands in two texts\n" for at in range(size)) for size in range(2, 11)}
+    rows = [(size, f"start {size}\n{passage}end {size}", None, None) for size, passage in passages.items()]
+    rows += [(100 + size, f"other start {size}\n{passage}other end {size}", None, None) for size, passage in passages.items()]
+    rows += [(200, "the same line of forty characters or so\n" * 5 + "end", None, None), (201, "Jo\nSales\nbye", None, None), (202, "Jo\nSales\nhi", None, None)]
+    found = {row.doc_id: (row.text, row.n_removed) for row in line_dedup.deduplicated_documents(spark, write_documents(rows)).collect()}
+    for size in passages:
+        assert found[size] == (rows[size - 2][1], 0)
+        assert found[100 + size] == (f"other start {size}\nother end {size}", 1)
+    assert found[200] == ("the same line of forty characters or so\n" * 2 + "end", 1)
+    assert found[201][0] == "Jo\nSales\nbye" and found[202][0] == "Jo\nSales\nhi"
+
+
 def test_main_text_of_a_page(spark):
     page = (
         "<html><head><title>t</title><script>var a='</p>';</script></head><body><nav><a>menu</a></nav><div class='site-header'>h</div>"
