@@ -106,6 +106,23 @@ def test_quality_counts_equal_a_plain_count(spark, write_documents, odd_rows):
     assert Counter(map(tuple, found.collect())) == expected
 
 
+def test_texts_without_common_words_are_not_kept(spark, write_documents):
+    # Made-up languages: the same rare words between common words of their own.
+    draw = random.Random(7)
+    common = {lang: [f"{lang}{number}" for number in range(200)] for lang in ("en", "fr")}
+    chances = [1 / (number + 3) for number in range(200)]
+
+    def text(lang, size):
+        return " ".join(draw.choices(common[lang], chances)[0] if draw.random() < 0.5 else f"rare{draw.randrange(10**6)}" for _ in range(size))
+
+    rows = [(at, text(lang, draw.randint(70, 250)), lang, None) for at, lang in enumerate(["en", "fr"] * 150)]
+    rows += [(1000 + at, " ".join(f"rare{draw.randrange(10**6)}" for _ in range(size)), "en", None) for at, size in enumerate((70, 120, 240))]
+    rows += [(2000 + at, text("fr", size), "en", None) for at, size in enumerate((70, 120, 240))]
+    kept = {row.doc_id: row.kept for row in quality_rules.document_quality(spark, write_documents(rows)).collect()}
+    assert not any(kept[doc_id] for doc_id in kept if doc_id >= 1000)
+    assert np.mean([kept[doc_id] for doc_id in kept if doc_id < 1000]) > 0.95
+
+
 def test_a_mix_meets_its_targets(spark, write_documents):
     draw = random.Random(6)
     rows = [(at, "w " * draw.randint(0, 30), None, draw.choice(["a", "a", "a", "a", "b", "c", None])) for at in range(3000)]
