@@ -3,8 +3,9 @@
 The pages of a host are merged into one tree: each element is a node, named by the elements around it.
 What stands at a node on many pages tells its importance. A node that nearly always shows one of a few
 contents, like a slogan or a notice, has low entropy and is left out of every page; a node whose content
-differs from page to page is kept. Elements that HTML or common class names declare to be no content
-(menus, footers, forms, adverts, comments by readers) are left out whatever they show.
+differs from page to page is kept. Elements that HTML declares to be no content (menus, footers, forms) are
+left out whatever they show. Class names (adverts, comments by readers) only count against branches beside
+the main one.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -28,6 +30,8 @@ OTHER_ELEMENTS = frozenset(
 )
 # Their content is text up to the closing tag, whatever it looks like.
 RAW_ELEMENTS = frozenset("script style textarea title noscript iframe".split())
+# What they hold is the page's own content, whatever their class names say.
+MAIN_ELEMENTS = frozenset(("html", "body", "main", "article"))
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements inside a line; all others part blocks.
 INLINE_ELEMENTS = frozenset(
@@ -55,22 +59,32 @@ LEAST_PAGES = 20
 LEAST_IMPORTANCE = 0.2
 
 
-def blocks(page: str | None) -> list[tuple[int, str]]:
-    """The blocks of text of a page outside elements that are never content, each with its node.
+class Block(NamedTuple):
+    """A block of text, its node, the branches around it with a name of ``OTHER_NAMES``, and whether it is in a main or article element."""
+
+    node: int
+    text: str
+    named: tuple[int, ...]
+    main: bool
+
+
+def blocks(page: str | None) -> list[Block]:
+    """The blocks of text of a page outside elements that are never content.
 
     A node is a number made from the names and classes of the elements around the block, inline ones left
     out. Character references are decoded and white space is turned into single spaces.
     """
-    found: list[tuple[int, str]] = []
+    found: list[Block] = []
     parts: list[str] = []
-    # Open elements: name, node, and whether it lies in an element that is no content.
-    open_elements: list[tuple[str, int, bool]] = [("", 0, False)]
+    # Open elements: name, node, whether it lies in an element that is no content, named branches, main.
+    open_elements: list[tuple[str, int, bool, tuple[int, ...], bool]] = [("", 0, False, (), False)]
     page, at = page or "", 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append((open_elements[-1][1], text))
+            _, node, _, named, main = open_elements[-1]
+            found.append(Block(node, text, named, main))
         parts.clear()
 
     while at < len(page):
@@ -92,6 +106,8 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
         if tag[1]:
             for depth in range(len(open_elements) - 1, 0, -1):
                 if open_elements[depth][0] == name:
+                    if open_elements[depth - 1][3] != open_elements[-1][3]:
+                        end_block()  # a named element inside a line
                     del open_elements[depth:]
                     break
                 if inline and open_elements[depth][0] not in INLINE_ELEMENTS:
@@ -109,16 +125,38 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
             at = end.start() if end else len(page)
         if name in VOID_ELEMENTS or tag[3].endswith("/") and name not in RAW_ELEMENTS and inline:
             continue
-        _, node, other = open_elements[-1]
+        _, node, other, named, main = open_elements[-1]
         names = " ".join("".join(value) for value in _NAMES.findall(tag[3])) if tag[3] else ""
-        other = other or name in OTHER_ELEMENTS or bool(names and OTHER_NAMES.search(names))
+        other = other or name in OTHER_ELEMENTS
+        beside = bool(names and OTHER_NAMES.search(names))
+        main = main or name in ("main", "article") and not beside
+        if beside and name not in MAIN_ELEMENTS:
+            end_block()
+            named = (*named, at)  # where it starts tells it from others
         if not inline:
             node = xxhash.xxh3_64_intdigest(f"{node} {name} {names}") >> 1
-        open_elements.append((name, node, other))
+        open_elements.append((name, node, other, named, main))
     end_block()
     return found
 
 
+def without_named_branches(found: list[Block]) -> list[Block]:
+    """The blocks outside branches that their names and their place both tell to lie beside the content.
+
+    A named branch goes if there is a main or article element's text outside it. Without such text anywhere,
+    it goes unless it holds more than half of all text.
+    """
+    total, mains = sum(len(block.text) for block in found), sum(block.main for block in found)
+    sizes: Counter = Counter()
+    mains_in: Counter = Counter()
+    for block in found:
+        for branch in block.named:
+            sizes[branch] += len(block.text)
+            mains_in[branch] += block.main
+    gone = {branch for branch, size in sizes.items() if mains_in[branch] < mains or not mains and 2 * size <= total}
+    return [block for block in found if gone.isdisjoint(block.named)]
+
+
 def host_of(url: str) -> Column:
     """The host of the address in column ``url``, in lower case; empty if it has none."""
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
@@ -128,7 +166,7 @@ def _node_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         found: Counter = Counter()
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            found.update({(host, node, xxhash.xxh3_64_intdigest(text) >> 1) for node, text in blocks(page)})
+            found.update({(host, node, xxhash.xxh3_64_intdigest(text) >> 1) for node, text, *_ in blocks(page)})
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array([key[0] for key in found], pa.string()),
@@ -159,7 +197,8 @@ def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for page, nodes in zip(batch.column("html").to_pylist(), batch.column("nodes").to_pylist(), strict=True):
             left_out = set(nodes or ())
-            texts.append(" ".join(text for node, text in blocks(page) if node not in left_out))
+            varied = [block for block in blocks(page) if block.node not in left_out]
+            texts.append(" ".join(block.text for block in without_named_branches(varied)))
         yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
 

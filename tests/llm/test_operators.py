@@ -169,6 +169,17 @@ def test_main_text_of_a_page(spark):
     assert html_text.blocks(None) == [] and html.unescape("&amp;") == "&"
 
 
+def test_class_names_do_not_remove_the_main_text():
+    def text(page):
+        return " ".join(block.text for block in html_text.without_named_branches(html_text.blocks(page)))
+
+    assert text("<body class='page right-sidebar'><p>The article</p><div class=sidebar>links</div>") == "The article"
+    assert text("<div class='post has-comments'><p>The whole article</p><div id=comments>me too</div></div>") == "The whole article"
+    assert text("<p>Some words <span class=share>share this</span> in a line</p>") == "Some words in a line"
+    assert text("<article class='post has-comments'><p>Text</p></article><div class=related>more</div>") == "Text"
+    assert text("<main>Short</main><div id=comments><article class=comment>a much longer comment</article></div>") == "Short"
+
+
 def test_held_out_labels_and_languages_are_told(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = {row.doc_id: row.toxic for row in spark.read.parquet(f"{folder}/labels.parquet").collect()}
