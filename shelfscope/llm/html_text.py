@@ -162,18 +162,17 @@ def host_of(url: str) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def _node_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _page_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each page a digest of all its blocks, and each different content with its node."""
     for batch in batches:
-        found: Counter = Counter()
-        for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            found.update({(host, node, xxhash.xxh3_64_intdigest(text) >> 1) for node, text, *_ in blocks(page)})
+        digests, contents = [], []
+        for page in batch.column("html").to_pylist():
+            found = [(block.node, xxhash.xxh3_64_intdigest(block.text) >> 1) for block in blocks(page)]
+            digests.append(xxhash.xxh3_128_digest(repr(found)))
+            contents.append([{"node": node, "content": content} for node, content in dict.fromkeys(found)])
+        kind = pa.list_(pa.struct([("node", pa.int64()), ("content", pa.int64())]))
         yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([key[0] for key in found], pa.string()),
-                *(pa.array([key[place] for key in found], pa.int64()) for place in (1, 2)),
-                pa.array(found.values(), pa.int64()),
-            ],
-            ["host", "node", "content", "pages"],
+            [batch.column("host"), pa.array(digests, pa.binary()), pa.array(contents, kind)], ["host", "digest", "contents"]
         )
 
 
@@ -181,10 +180,12 @@ def unimportant_nodes(pages: DataFrame, least_pages: int = LEAST_PAGES, least_im
     """Per ``host`` of ``pages`` (``host``, ``html``): the list ``nodes`` of nodes with low importance.
 
     Importance is the entropy of a node's contents over its showings, from 0 (always the same) to 1 (never
-    the same twice). Nodes shown fewer than ``least_pages`` times are not judged.
+    the same twice). Pages of a host with the same blocks count once, so that copies of an article do not make
+    it look like a notice. Nodes shown fewer than ``least_pages`` times are not judged.
     """
-    counts = pages.mapInArrow(_node_contents, "host string, node long, content long, pages long")
-    contents = counts.groupBy("host", "node", "content").agg(F.sum("pages").alias("pages"))
+    found = pages.mapInArrow(_page_contents, "host string, digest binary, contents array<struct<node: long, content: long>>")
+    contents = found.dropDuplicates(["host", "digest"]).select("host", F.inline("contents"))
+    contents = contents.groupBy("host", "node", "content").agg(F.count("*").alias("pages"))
     shown = F.sum("pages")
     entropy = F.log(shown) - F.sum(F.col("pages") * F.log("pages")) / shown
     nodes = contents.groupBy("host", "node").agg(shown.alias("shown"), (entropy / F.log(shown + 1)).alias("importance"))

@@ -169,6 +169,13 @@ def test_main_text_of_a_page(spark):
     assert html_text.blocks(None) == [] and html.unescape("&amp;") == "&"
 
 
+def test_copies_of_a_page_do_not_make_its_text_unimportant(spark):
+    page = "<body><p class=slogan>Same slogan</p><div><h1>Title {0}</h1><p>Text {0}</p></div>"
+    rows = [(at, f"http://a.example/{at}", page.format(max(at, 270))) for at in range(300)]
+    found = {row.row.id: row.text for row in html_text.extract(spark.createDataFrame(rows, "id long, url string, html string")).collect()}
+    assert found == {at: f"Title {max(at, 270)} Text {max(at, 270)}" for at in range(300)}
+
+
 def test_class_names_do_not_remove_the_main_text():
     def text(page):
         return " ".join(block.text for block in html_text.without_named_branches(html_text.blocks(page)))
