@@ -251,15 +251,23 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", lang_pre
     return kept.mapInArrow(run, schema)
 
 
-def train_on_documents(docs: DataFrame, tokenizer_dir: str | None = None, train_rows: int = 10_000) -> LanguageModel:
+def train_on_documents(
+    docs: DataFrame, tokenizer_dir: str | None = None, train_rows: int = 10_000, language_rows: int = 2_500
+) -> LanguageModel:
     """A model from about ``train_rows`` of the documents with a language outside the held-out fold.
 
-    Rows are chosen by a hash of their text, so a rerun learns from the same ones.
+    A language that would get fewer than about ``language_rows`` of them gets that many, or all it has, so a
+    rare one is learned too. Rows are chosen by a hash of their text, so a rerun learns from the same ones.
     """
     pieces = read_pieces(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_FILE))
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~F.coalesce(held_out(F.col("doc_id")), F.lit(False)))
-    share = min(1.0, train_rows / max(1, known.count()))
-    return train(known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)), pieces)
+    sizes = {row.lang: row.n for row in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    chosen = F.lit(False)
+    for lang, size in sizes.items():
+        share = min(1.0, max(train_rows / sum(sizes.values()), language_rows / size))
+        chosen = chosen | ((F.col("lang") == lang) & (draw < int(share * 1_000_000)))
+    return train(known.filter(chosen), pieces)
 
 
 def held_out(doc_id: Column) -> Column:

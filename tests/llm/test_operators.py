@@ -197,6 +197,13 @@ def test_held_out_labels_and_languages_are_told(spark, data_root):
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in told]) > 0.97
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up texts: one language with many, one with few.
+    rows = [(at, f"the text number {at} of many", "en") for at in range(3000)] + [(5000 + at, f"texte rare {at}", "fr") for at in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_id.train_on_documents(docs, train_rows=30).languages == ["en", "fr"]
+
+
 def test_word_totals_sum_over_every_segmentation():
     pieces = {"a": 1, "ab": 2, "b": 3, "aba": 4, "ba": 5}
     probabilities = np.array([[0.01, 0.3, 0.2, 0.1, 0.05, 0.04], [0.02, 0.1, 0.1, 0.2, 0.3, 0.01]])
