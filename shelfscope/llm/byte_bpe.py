@@ -30,7 +30,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Encoded stretches that a Python worker keeps between batches; beyond it, the memory starts anew.
-REMEMBERED_STRETCHES = 250_000
+REMEMBERED_STRETCHES = 200_000
+# New stretches gathered before their merges are replayed, and the characters replayed at a time.
+NEW_STRETCHES = 50_000
+REPLAYED_CHARS = 1_000_000
+# Longer texts are read in parts.
+PART_CHARS = 250_000
 
 
 def read_ranks(lines: Iterable[str]) -> dict[bytes, int]:
@@ -81,6 +86,8 @@ class MergeReplay:
         A word that is itself a token gives that token.
         """
         lengths = np.array([len(word) + 1 for word in words], np.int64)  # one more place ends each word
+        if not words:
+            return []
         ends = np.cumsum(lengths)
         token = self.byte_ranks[np.frombuffer(b"\0".join(words) + b"\0", np.uint8)]
         token[ends - 1] = -1
@@ -165,21 +172,60 @@ class TextEncoder:
         # White space with the run of other characters after it. The split pattern never matches
         # across the end of such a stretch, so each can be encoded apart from its surroundings.
         self.stretches = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+        self.stretch_end = re.compile(f"(?<=[^{WHITE_SPACE}])(?=[{WHITE_SPACE}])")
         self.encoded: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    def _parts(self, text: str) -> Iterator[str]:
+        """The text in parts of about ``PART_CHARS`` characters that end where a stretch ends."""
+        start = 0
+        while len(text) - start > PART_CHARS and (end := self.stretch_end.search(text, start + PART_CHARS)):
+            yield text[start : end.start()]
+            start = end.start()
+        yield text[start:] if start else text
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode the stretches in ``new`` and remember them, a bounded number of bytes at a time."""
+        stretches = list(new)
+        stops = np.cumsum(np.fromiter(map(len, stretches), np.int64, len(stretches))) // REPLAYED_CHARS
+        cuts = [0, *(np.flatnonzero(np.diff(stops)) + 1).tolist(), len(stretches)]
+        for start, stop in zip(cuts, cuts[1:], strict=False):
+            pieces = [self.split.findall(stretch) for stretch in stretches[start:stop]]
+            words = list({word for found in pieces for word in found}.difference(self.words))
+            self.words.update(zip(words, self.replay.encode_words([word.encode() for word in words]), strict=True))
+            for stretch, found in zip(stretches[start:stop], pieces, strict=True):
+                self.encoded[stretch] = b"".join([self.words[word] for word in found])
+            if len(self.words) > REMEMBERED_STRETCHES:
+                self.words.clear()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's token ids as little-endian unsigned 32-bit integers; null counts as empty."""
-        parts = [self.stretches.findall(text) if text else [] for text in texts]
-        if len(self.encoded) > REMEMBERED_STRETCHES:
-            self.encoded.clear()
-        new = list(set().union(*parts).difference(self.encoded))
-        pieces = [self.split.findall(stretch) for stretch in new]
-        words = list({word for found in pieces for word in found})
-        ids = self.replay.encode_words([word.encode() for word in words]) if words else []
-        packed = dict(zip(words, ids, strict=True))
-        for stretch, found in zip(new, pieces, strict=True):
-            self.encoded[stretch] = b"".join([packed[word] for word in found])
-        return [b"".join(map(self.encoded.__getitem__, found)) for found in parts]
+        """Each text's token ids as little-endian unsigned 32-bit integers; null counts as empty.
+
+        New stretches are gathered over many parts of texts, replayed together, and looked up when the
+        same parts are read again, so memory depends on the bounds above and not on the texts.
+        """
+        found: list[list[bytes]] = [[] for _ in texts]
+        waiting: list[tuple[int, str]] = []
+        new: set[str] = set()
+
+        def finish() -> None:
+            if new:
+                self._learn(new)
+                new.clear()
+            for row, part in waiting:
+                found[row].append(b"".join(map(self.encoded.__getitem__, self.stretches.findall(part))))
+            waiting.clear()
+            if len(self.encoded) > REMEMBERED_STRETCHES:
+                self.encoded.clear()
+
+        for row, text in enumerate(texts):
+            for part in self._parts(text) if text else ():
+                new.update(set(self.stretches.findall(part)).difference(self.encoded))
+                waiting.append((row, part))
+                if len(new) > NEW_STRETCHES:
+                    finish()
+        finish()
+        return [parts[0] if len(parts) == 1 else b"".join(parts) for parts in found]
 
 
 _encoders: dict[str, TextEncoder] = {}
@@ -193,7 +239,7 @@ def _encoder(key: str, ranks: dict[bytes, int]) -> TextEncoder:
     return _encoders[key]
 
 
-def _slices(batch: pa.RecordBatch, column: str, most: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch, column: str, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``most`` bytes of ``column``, or one row."""
     start = size = 0
     for row, length in enumerate(pc.binary_length(batch.column(column)).fill_null(0).to_pylist()):
@@ -204,23 +250,35 @@ def _slices(batch: pa.RecordBatch, column: str, most: int = 8_000_000) -> Iterat
     yield batch.slice(start)
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids") -> DataFrame:
+def _decode(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, memoryview(ids).cast("I"))) if ids else b""
+
+
+def encode(
+    docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids", decoded: str | None = None
+) -> DataFrame:
     """Add ``ids``: the token ids of the whole text, as little-endian unsigned 32-bit integers.
 
-    A null text counts as empty and gives no ids. An existing column named ``ids`` is replaced; all
-    other columns and every row, repeated ones included, stay as they are.
+    With ``decoded`` the ids are decoded again in the same pass and their bytes added under that name, to
+    check the round trip. A null text counts as empty and gives no ids. Existing columns of these names are
+    replaced; all other columns and every row, repeated ones included, stay as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # one vocabulary file, of a fixed size
     name = hashlib.sha256(b"\n".join(sorted(ranks, key=ranks.get))).hexdigest()
-    kept = docs.drop(ids)
-    schema = kept.withColumn(ids, F.lit(b"")).schema
+    added = [ids] if decoded is None else [ids, decoded]
+    kept = docs.drop(*added)
+    schema = kept.withColumns({column: F.lit(b"") for column in added}).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(name, shared.value)
+        tokens = {rank: token for token, rank in shared.value.items()} if decoded else {}
         for whole in batches:
             for batch in _slices(whole, text):
-                found = pa.array(encoder.encode(batch.column(text).to_pylist()), pa.binary())
-                yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, ids])
+                found = encoder.encode(batch.column(text).to_pylist())
+                columns = [*batch.columns, pa.array(found, pa.binary())]
+                if decoded:
+                    columns.append(pa.array([_decode(packed, tokens) for packed in found], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, *added])
 
     return kept.mapInArrow(run, schema)
 
@@ -238,10 +296,7 @@ def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", out
         tokens = {rank: token for token, rank in shared.value.items()}
         for whole in batches:
             for batch in _slices(whole, ids):
-                found = [
-                    b"".join(map(tokens.__getitem__, memoryview(value).cast("I"))) if value else b""
-                    for value in batch.column(ids).to_pylist()
-                ]
+                found = [_decode(value, tokens) for value in batch.column(ids).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], [*batch.schema.names, out])
 
     return kept.mapInArrow(run, schema)
@@ -260,8 +315,7 @@ def encoding_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ranks = vocabulary()
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = encode(docs, ranks).select("doc_id", "token_ids")
-    return decode(encoded, ranks).select(
+    return encode(docs, ranks, decoded="decoded").select(
         "doc_id",
         F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -270,5 +324,8 @@ def encoding_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents with ``token_ids`` (little-endian unsigned 32-bit integers) and ``n_tokens``."""
+    """The documents with ``token_ids`` (little-endian unsigned 32-bit integers) and ``n_tokens``.
+
+    Null and empty texts stay and have no tokens.
+    """
     return encode(docs, vocabulary()).withColumn("n_tokens", F.expr("octet_length(token_ids) div 4"))

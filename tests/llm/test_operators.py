@@ -5,6 +5,8 @@ import html
 import os
 import random
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
@@ -223,3 +225,22 @@ def test_word_totals_sum_over_every_segmentation():
         for cut, chance in zip(cuts(word), chances, strict=True):
             np.add.at(expected, cut, 2 * chance[0] / totals[0])
     assert np.allclose(lattice.expected(probabilities[0], np.full(len(words), 2)), expected)
+
+
+def test_encoding_different_words_needs_little_memory(tmp_path):
+    """A text of 8 MB in which no word occurs twice; the process must stay below 450 MB."""
+    program = tmp_path / "encode.py"
+    program.write_text(
+        "import itertools, resource\n"
+        "from shelfscope.llm import byte_bpe\n"
+        "text = ' '.join(map(''.join, itertools.islice(itertools.product('etaoinshrdlu', repeat=6), 1_150_000)))\n"
+        "ranks = byte_bpe.vocabulary()\n"
+        "[ids] = byte_bpe.TextEncoder(ranks).encode([text])\n"
+        "tokens = {rank: token for token, rank in ranks.items()}\n"
+        "assert b''.join(map(tokens.__getitem__, memoryview(ids).cast('I'))) == text.encode()\n"
+        "print(resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1024)\n"
+    )
+    root = os.path.dirname(os.path.dirname(byte_bpe.__file__))
+    env = os.environ | {"PYTHONPATH": os.path.dirname(root)}
+    done = subprocess.run([sys.executable, program], env=env, capture_output=True, text=True, check=True)
+    assert int(done.stdout) < 450
