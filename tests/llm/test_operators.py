@@ -231,14 +231,14 @@ def test_encoding_different_words_needs_little_memory(tmp_path):
     """A text of 8 MB in which no word occurs twice; the process must stay below 450 MB."""
     program = tmp_path / "encode.py"
     program.write_text(
-        "import itertools, resource\n"
+        "import itertools, re\n"
         "from shelfscope.llm import byte_bpe\n"
         "text = ' '.join(map(''.join, itertools.islice(itertools.product('etaoinshrdlu', repeat=6), 1_150_000)))\n"
         "ranks = byte_bpe.vocabulary()\n"
         "[ids] = byte_bpe.TextEncoder(ranks).encode([text])\n"
         "tokens = {rank: token for token, rank in ranks.items()}\n"
         "assert b''.join(map(tokens.__getitem__, memoryview(ids).cast('I'))) == text.encode()\n"
-        "print(resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1024)\n"
+        "print(int(re.search(r'VmHWM:\\s+(\\d+)', open('/proc/self/status').read())[1]) // 1024)\n"
     )
     root = os.path.dirname(os.path.dirname(byte_bpe.__file__))
     env = os.environ | {"PYTHONPATH": os.path.dirname(root)}
