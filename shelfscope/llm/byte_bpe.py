@@ -30,10 +30,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Encoded stretches that a Python worker keeps between batches; beyond it, the memory starts anew.
-REMEMBERED_STRETCHES = 200_000
+REMEMBERED_STRETCHES = 400_000
 # New stretches gathered before their merges are replayed, and the characters replayed at a time.
-NEW_STRETCHES = 50_000
-REPLAYED_CHARS = 1_000_000
+NEW_STRETCHES = 150_000
+REPLAYED_CHARS = 2_000_000
 # Longer texts are read in parts.
 PART_CHARS = 250_000
 
@@ -239,7 +239,7 @@ def _encoder(key: str, ranks: dict[bytes, int]) -> TextEncoder:
     return _encoders[key]
 
 
-def _slices(batch: pa.RecordBatch, column: str, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch, column: str, most: int = 8_000_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``most`` bytes of ``column``, or one row."""
     start = size = 0
     for row, length in enumerate(pc.binary_length(batch.column(column)).fill_null(0).to_pylist()):
