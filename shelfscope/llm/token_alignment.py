@@ -12,7 +12,9 @@ the corpus nor those of one text have to fit anywhere as a whole.
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,13 +31,49 @@ BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 # Characters of text whose tokens are aligned at a time, and whose pairs of ids make up a block.
 ALIGNED_CHARS = 1_000_000
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 4_000_000
+# Encoded stretches of text that a Python worker keeps for either side; beyond it, the memory starts anew.
+REMEMBERED_STRETCHES = 300_000
 
 
-class ByteLevelTokens:
-    """A byte-level BPE tokenizer file; a space is put before each text."""
+class StretchTokens:
+    """Encodes texts with a space before them, stretch by stretch.
+
+    No token of either tokenizer goes from another character over to white space, so the stretches that begin
+    with white space can be encoded apart, and one that was seen lately need not be encoded again.
+    """
+
+    stretches: re.Pattern
+    bytes: list[bytes]
+
+    def __init__(self) -> None:
+        self.known: dict[str, bytes] = {}
+        self.changed: set[str] = set()
+
+    def encode_stretches(self, stretches: list[str]) -> list[list[int]]:
+        raise NotImplementedError
+
+    def encode(self, texts: list[str]) -> list[bytes | None]:
+        """The ids of each text as unsigned 32-bit integers; None if their bytes are not those of the text."""
+        if len(self.known) > REMEMBERED_STRETCHES:
+            self.known.clear()
+            self.changed.clear()
+        parts = [self.stretches.findall(" " + text) for text in texts]
+        new = list(set().union(*parts).difference(self.known))
+        for stretch, ids in zip(new, self.encode_stretches(new), strict=True):
+            self.known[stretch] = array("I", ids).tobytes()
+            if b"".join([self.bytes[number] for number in ids]) != stretch.encode():
+                self.changed.add(stretch)
+        return [b"".join(map(self.known.__getitem__, found)) if self.changed.isdisjoint(found) else None for found in parts]
+
+
+class ByteLevelTokens(StretchTokens):
+    """A byte-level BPE tokenizer file."""
+
+    stretches = re.compile(r"\s*\S+|\s+")
 
     def __init__(self, content: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
@@ -47,22 +85,28 @@ class ByteLevelTokens:
         for token, number in self.tokenizer.get_vocab().items():
             self.bytes[number] = bytes(map(byte.__getitem__, token)) if byte.keys() >= set(token) else token.encode()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)]
+    def encode_stretches(self, stretches: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(stretches, add_special_tokens=False)]
 
 
-class PieceTokens:
+class PieceTokens(StretchTokens):
     """A sentence-piece model with byte fallback, which puts a space before each text by itself."""
 
+    stretches = re.compile(" +[^ ]*")
+
     def __init__(self, content: bytes):
+        super().__init__()
         self.model = sentencepiece.SentencePieceProcessor(model_proto=content)
+        self.space = self.model.piece_to_id("▁")
         self.bytes = [
             bytes([int(piece[3:5], 16)]) if self.model.is_byte(number) else piece.replace("▁", " ").encode()
             for number, piece in enumerate(map(self.model.id_to_piece, range(self.model.get_piece_size())))
         ]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+    def encode_stretches(self, stretches: list[str]) -> list[list[int]]:
+        # The model adds the first space again, but not to an empty text.
+        encoded = self.model.encode([stretch[1:] for stretch in stretches], num_threads=1)
+        return [ids or [self.space] for ids in encoded]
 
 
 def group_labels(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,39 +144,31 @@ class Aligner:
         most = max(len(side.bytes) for side in self.sides)
         self.marked = np.array([[f"{number}{mark}" for number in range(most)] for mark in ",|;"], object)
 
-    def _tokens(self, texts: list[str | None]) -> list[list[list[int]]]:
-        """The ids of each text by either side; none for a text whose bytes a side does not give back."""
-        some = [at for at, text in enumerate(texts) if text]
-        found: list[list[list[int]]] = [[[] for _ in texts] for _ in self.sides]
-        encoded = [side.encode([texts[at] for at in some]) for side in self.sides]
-        for at, *ids in zip(some, *encoded, strict=True):
-            whole = b" " + texts[at].encode()
-            if all(b"".join(map(side.bytes.__getitem__, own)) == whole for side, own in zip(self.sides, ids, strict=True)):
-                for side, own in zip(found, ids, strict=True):
-                    side[at] = own
-        return found
-
     def align(self, texts: list[str | None]) -> Alignment:
         """Align whole texts. A null or empty text, or one that a side changes, has no tokens."""
-        tokens = self._tokens(texts)
-        sizes = [np.fromiter(map(len, side), np.int64, len(texts)) for side in tokens]
+        some = [at for at, text in enumerate(texts) if text]
+        encoded = zip(some, *(side.encode([texts[at] for at in some]) for side in self.sides), strict=True)
+        whole = [found for found in encoded if None not in found]
         counts = np.zeros((len(texts), 4), np.int64)
-        counts[:, 0], counts[:, 1] = sizes
-        if not sizes[0].any():
+        if not whole:
             return Alignment(counts, [""] * len(texts), np.zeros(0, np.int64))
-        ids = [np.fromiter((number for own in side for number in own), np.int64, size.sum()) for side, size in zip(tokens, sizes, strict=True)]
+        rows, *tokens = zip(*whole, strict=True)
+        rows = np.array(rows)
+        ids = [np.frombuffer(b"".join(side), np.uint32).astype(np.int64) for side in tokens]
+        for at, side in enumerate(tokens):
+            counts[rows, at] = np.fromiter(map(len, side), np.int64, len(side)) // 4
         ends = [np.cumsum(lengths[own]) for lengths, own in zip(self.lengths, ids, strict=True)]
-        text_ends = ends[0][np.cumsum(sizes[0])[sizes[0] > 0] - 1]
-        rows = np.flatnonzero(sizes[0])
+        text_ends = ends[0][np.cumsum(counts[rows, 0]) - 1]
 
         def per_text(places: np.ndarray) -> np.ndarray:
             """How many of these byte places end a piece of each text."""
             return np.diff(np.searchsorted(places, text_ends, "right"), prepend=0)
 
         labels = group_labels(*ends)
-        counts[rows, 2] = per_text(ends[1][np.unique(labels[1])])
+        counts[rows, 2] = per_text(ends[1][labels[1][np.diff(labels[1], prepend=-1) > 0]])
         # Between two neighbouring cuts of either side lies the overlap of exactly one pair of tokens.
-        cuts = np.union1d(*ends)
+        cuts = np.sort(np.concatenate(ends), kind="stable")
+        cuts = cuts[np.diff(cuts, prepend=-1) > 0]
         counts[rows, 3] = per_text(cuts)
         pairs = ids[0][np.searchsorted(ends[0], cuts)] << 32 | ids[1][np.searchsorted(ends[1], cuts)]
 
