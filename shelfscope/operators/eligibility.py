@@ -8,7 +8,8 @@ into the Parquet scan; the rule test is one OR of ANDs evaluated before any join
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +65,7 @@ def _sql_list(values: Sequence[str]) -> str:
 
 def rule_sql(rule: CategoryRule) -> str:
     """One rule's tests as a SQL condition (AND of the given tests)."""
-    tests = [f"division_nbr = '{rule.division}'"]
+    tests = [f"division_nbr IN ({_sql_list([rule.division])})"]
     if rule.lines is not None:
         tests.append(f"line_nbr IN ({_sql_list(rule.lines)})")
     if rule.sublines is not None:
@@ -122,6 +123,24 @@ def eligible_rows(
     return store_allow_list(rows, store_ids)
 
 
+def variant_rows(
+    inventory: DataFrame, variants: Mapping[str, tuple[Sequence[CategoryRule], Iterable[str] | DataFrame | None]]
+) -> DataFrame:
+    """Rows that at least one variant (its rules and store list) admits, with ``in_<variant>`` for each."""
+    flags = {}
+    for name, (rules, stores) in variants.items():
+        admitted = F.coalesce(rules_predicate(rules), F.lit(False))
+        if isinstance(stores, DataFrame):
+            ids = stores.select(F.col(stores.columns[0]).alias("store_nbr")).distinct().withColumn(f"listed_{name}", F.lit(True))
+            inventory = inventory.join(bounded_broadcast(ids), "store_nbr", "left")
+            admitted = admitted & F.col(f"listed_{name}").isNotNull()
+        elif stores is not None:
+            admitted = admitted & F.col("store_nbr").isin(sorted(set(stores)))
+        flags[f"in_{name}"] = admitted
+    flagged = inventory.withColumns(flags)
+    return flagged.where(" OR ".join(flags))
+
+
 def join_stores(inventory: DataFrame, stores: DataFrame) -> DataFrame:
     """Inner join to the store table; a store listed twice doubles its rows."""
     return inventory.join(bounded_broadcast(stores.select("store_nbr")), "store_nbr", "inner")
@@ -129,7 +148,7 @@ def join_stores(inventory: DataFrame, stores: DataFrame) -> DataFrame:
 
 def rule_key_sql(rule: CategoryRule) -> str:
     """The part of a rule that tests join keys of the hierarchy (division, line, subline)."""
-    tests = [f"division_nbr = '{rule.division}'"]
+    tests = [f"division_nbr IN ({_sql_list([rule.division])})"]
     if rule.lines is not None:
         tests.append(f"line_nbr IN ({_sql_list(rule.lines)})")
     if rule.sublines is not None:

@@ -10,6 +10,8 @@ when it is used on its own.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,9 +132,12 @@ MARKET_FIELDS = [
 ]
 
 
-def join_market_prices(units: DataFrame, market: DataFrame, distinct_lookup: bool = True) -> DataFrame:
-    """Inner join to the market snapshot: adds the market price, average, competitor prices and match details."""
-    lookup = market.select(*MARKET_FIELDS)
+def join_market_prices(
+    units: DataFrame, market: DataFrame, distinct_lookup: bool = True, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Inner join to the market snapshot: adds the market price, average, competitor prices and match details,
+    and the further market columns named in ``keep``."""
+    lookup = market.select(*MARKET_FIELDS, *keep)
     lookup = lookup.distinct() if distinct_lookup else lookup
     return units.join(bounded_broadcast(lookup), ITEM_KEY, "inner")
 
@@ -147,6 +152,7 @@ def priced_units(
     market: DataFrame,
     cfg: PricingConfig = DEFAULT_PRICING,
     dedupe_units: bool = True,
+    keep_market: Sequence[str] = (),
 ) -> DataFrame:
     """Candidates without approved specials, each once, enriched with every lookup.
 
@@ -155,10 +161,11 @@ def priced_units(
     distinct, so the decision table needs no de-duplication of its own wide rows. The one shuffle of
     unit rows is thus on narrow rows, before any lookup can multiply them. The two inner joins
     (models, market) run first so units without a model or market row drop out early. A stream
-    passes ``dedupe_units=False`` and removes repeated units with its own watermarked state.
+    passes ``dedupe_units=False`` and removes repeated units with its own watermarked state. Market columns
+    named in ``keep_market`` are carried along.
     """
     candidates = exclude_specials(repricing_candidates(units, cfg), approved_specials(specials, cfg))
     kept = candidates.select(*DECIDED_UNIT_COLUMNS)
     kept = kept.distinct() if dedupe_units else kept
-    enriched = join_market_prices(join_models(kept, models), market)
+    enriched = join_market_prices(join_models(kept, models), market, keep=keep_market)
     return join_core_costs(join_store_attributes(join_brands(enriched, hierarchy), profiles), costs)

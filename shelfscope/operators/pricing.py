@@ -7,6 +7,8 @@ or whose market row lacks a needed number, gets no price or recommendation rathe
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,8 +123,13 @@ def recommendation_flag(cfg: PricingConfig = DEFAULT_PRICING) -> Column:
     return nullable_conditional(cond, F.lit(cfg.recommend_yes), F.lit(cfg.recommend_no))
 
 
-def decision_columns(enriched: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataFrame:
-    """Rename enriched units to the decision vocabulary and add every computed column, in table order."""
+def decision_columns(
+    enriched: DataFrame, cfg: PricingConfig = DEFAULT_PRICING, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Rename enriched units to the decision vocabulary and add every computed column, in table order.
+
+    Further columns of ``enriched`` named in ``keep`` come last.
+    """
     named = enriched.select(
         "store_group", "division_nbr", "item_nbr", "model_nbr",
         F.col("store_nbr").alias("current_store_nbr"),
@@ -143,7 +150,7 @@ def decision_columns(enriched: DataFrame, cfg: PricingConfig = DEFAULT_PRICING)
         F.lit("").alias("comments"),
         "price_match_incart", "price_match_avail", "price_match_url",
         F.col("price_match_all_items").alias("price_match_competetor"),
-        "item_condition", *DECISION_COMPETITORS, "cadence_level_flg",
+        "item_condition", *DECISION_COMPETITORS, "cadence_level_flg", *keep,
     )
     scored = named.withColumns(
         {
@@ -163,7 +170,7 @@ def decision_columns(enriched: DataFrame, cfg: PricingConfig = DEFAULT_PRICING)
             "price_change_recommendation": recommendation_flag(cfg),
         }
     )
-    return scored.select(*DECISION_NAMES)
+    return scored.select(*DECISION_NAMES, *keep)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

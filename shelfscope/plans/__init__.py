@@ -10,6 +10,7 @@ JOB_MODULES = (
     "shelfscope.plans.inventory_jobs",
     "shelfscope.plans.pricing_jobs",
     "shelfscope.plans.market_jobs",
+    "shelfscope.plans.market_history_jobs",
     "shelfscope.plans.quality_jobs",
     "shelfscope.plans.sketch_jobs",
     "shelfscope.plans.operator_jobs",

@@ -80,32 +80,42 @@ def variant_difference(
     store_ids_a: StoreList = None,
     store_ids_b: StoreList = None,
 ) -> DataFrame:
-    """Keys of the two eligibility variants that are present in only one, or whose totals differ."""
-    a = eligible_inventory(spark, tables_dir, day, RULES_VARIANT_A, store_ids_a)
-    b = eligible_inventory_variant_b(spark, tables_dir, day, store_ids_b)
-    keys = ["DIV_NO", "LN_NO", "SBL_NO", "CLS_NO", "ITM_NO", "SKU_NO", "LOC_NO", "PRD_STS", "AGE_IND", "prd_ds"]
-    a = a.select(*keys, F.lit(True).alias("in_a"), F.col("COST_AMT").alias("cost_a"),
-                 F.col("CUR_SLL_PRC").alias("price_a"), F.col("ON_HAND").alias("on_hand_a"))
-    b = b.select(*keys, F.lit(True).alias("in_b"), F.col("COST_AMT").alias("cost_b"),
-                 F.col("CUR_SLL_PRC").alias("price_b"), F.col("ON_HAND").alias("on_hand_b"))
-    cond = None
-    for k in keys:
-        t = a[k].eqNullSafe(b[k])
-        cond = t if cond is None else cond & t
-    both = a.join(b, cond, "full_outer")
-    out = both.select(
-        *[F.coalesce(a[k], b[k]).alias(k) for k in keys],
-        F.coalesce("in_a", F.lit(False)).alias("in_a"),
-        F.coalesce("in_b", F.lit(False)).alias("in_b"),
-        "cost_a", "cost_b", "price_a", "price_b", "on_hand_a", "on_hand_b",
+    """Keys of the two eligibility variants that are present in only one, or whose totals differ.
+
+    Stock is read, joined and summed once; each variant adds up the rows that it admits. Sums that differ by
+    rounding only count as equal.
+    """
+    t = Tables(spark, tables_dir)
+    rows = elig.stock_status_filter(elig.snapshot_filter(t.inventory_history, day))
+    rows = elig.variant_rows(rows, {"a": (RULES_VARIANT_A, store_ids_a), "b": (RULES_VARIANT_B, store_ids_b)})
+    joined = elig.join_hierarchy_cost(
+        elig.join_stores(rows, t.outlet_stores), t.item_hierarchy, (*RULES_VARIANT_A, *RULES_VARIANT_B)
     )
-    same = (
-        F.col("in_a") & F.col("in_b")
-        & F.col("cost_a").eqNullSafe(F.col("cost_b"))
-        & F.col("price_a").eqNullSafe(F.col("price_b"))
-        & F.col("on_hand_a").eqNullSafe(F.col("on_hand_b"))
+    sums = {"cost": F.col("cost_amt"), "price": F.col("current_sell_price_amt"), "on_hand": F.col("on_hand_qty").cast("long")}
+    totals = joined.groupBy(*(F.col(source).alias(name) for name, source in elig.GROUP_COLUMNS)).agg(
+        *(F.bool_or(f"in_{side}").alias(f"in_{side}") for side in "ab"),
+        *(F.sum(F.when(F.col(f"in_{side}"), value)).alias(f"{name}_{side}") for name, value in sums.items() for side in "ab"),
     )
-    return out.where(~same)
+    same = F.col("in_a") & F.col("in_b")
+    for name in sums:
+        one, other = F.col(f"{name}_a"), F.col(f"{name}_b")
+        close = F.abs(one - other) <= 1e-9 * F.greatest(F.abs(one), F.abs(other))
+        same = same & F.coalesce(close, one.isNull() & other.isNull())
+    return totals.where(~same)
+
+
+def store_list_table(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Both eligibility reports of ``day``, each for the stores of its own list in the table of store lists.
+
+    List ``A`` goes with the variant A rules and ``B`` with the variant B rules; other lists are ignored.
+    """
+    t = Tables(spark, tables_dir)
+    reports = []
+    for name, rules in (("A", RULES_VARIANT_A), ("B", RULES_VARIANT_B)):
+        listed = t.store_lists.where(F.col("list_nm") == name).select("store_nbr")
+        report = eligible_inventory(spark, tables_dir, day, rules, listed)
+        reports.append(report.select(F.lit(name).alias("list_nm"), "*"))
+    return reports[0].unionByName(reports[1])
 
 
 def rule_matched_inventory(

@@ -176,21 +176,10 @@ def top_stocked_items(spark: SparkSession, tables_dir: str, day: str = DEFAULT_D
     return ranked.select("rank_nbr", "division_nbr", "item_nbr", "units", "stores")
 
 
-def store_allow_list_check(
-    spark: SparkSession, tables_dir: str, store_ids: Iterable[str] | DataFrame | None = None
-) -> DataFrame:
-    """Check a store list against the store table: unknown, repeated or closed store numbers.
-
-    By default the list checked is the stores holding stock in the history, one entry per store.
-    """
+def store_allow_list_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check every store list against the store table: unknown, repeated or closed store numbers."""
     t = Tables(spark, tables_dir)
-    if store_ids is None:
-        listed = t.inventory_history.select("store_nbr").distinct()
-    elif isinstance(store_ids, DataFrame):
-        listed = store_ids.select(F.col(store_ids.columns[0]).alias("store_nbr"))
-    else:
-        listed = spark.createDataFrame([(s,) for s in store_ids], "store_nbr string")
-    counts = listed.groupBy("store_nbr").agg(F.count(F.lit(1)).alias("listed"))
+    counts = t.store_lists.groupBy("list_nm", "store_nbr").agg(F.count(F.lit(1)).alias("listed"))
     stores = t.outlet_stores.groupBy("store_nbr").agg(
         F.count(F.lit(1)).alias("store_rows"),
         F.max((F.col("status_cd") == "CLOSED").cast("int")).alias("closed"),
@@ -202,7 +191,7 @@ def store_allow_list_check(
         .when(F.col("closed") == 1, "closed")
     )
     out = joined.select(
-        "store_nbr", issue.alias("issue"), "listed", F.coalesce("store_rows", F.lit(0)).alias("store_rows")
+        "list_nm", "store_nbr", issue.alias("issue"), "listed", F.coalesce("store_rows", F.lit(0)).alias("store_rows")
     )
     return out.where(F.col("issue").isNotNull())
 

@@ -81,7 +81,7 @@ def decisions_text_readback(
     50-column schema over it, and read the table back, as a downstream report step receives it."""
     from shelfscope.plans.pricing_jobs import price_decisions
 
-    path = f"{_folder(spark, out_dir, 'decisions_text')}/final_price_scrape"
+    path = f"{_folder(spark, out_dir, 'decisions_text')}/decisions_text"
     sinks.overwrite_sink(price_decisions(spark, tables_dir), path, fmt="text")
     sinks.require_complete(spark, path)
     return sinks.external_table(spark, table, DECISION_SCHEMA, path, "Price decisions, 0x01-delimited text")
@@ -209,13 +209,17 @@ def eligibility_day_upsert(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def unit_inventory_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the unit snapshot: valid rows go to a clean table, failing rows with their reason to a
-    quarantine table; returns both, read back."""
-    base = _folder(spark, out_dir, "unit_validation")
-    checked = quality_jobs.unit_validation_rows(spark, tables_dir)
-    checked.where(F.col("reason").isNull()).write.mode("overwrite").parquet(f"{base}/clean")
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{base}/quarantine")
-    clean = sinks.read_parquet_complete(spark, f"{base}/clean")
-    return clean.unionByName(sinks.read_parquet_complete(spark, f"{base}/quarantine"))
+    quarantine table, both with all columns; returns the codes and reasons of both, read back.
+
+    Both tables are folders of one write, ``table=clean`` and ``table=quarantine``, so the checks run once.
+    """
+    base = f"{_folder(spark, out_dir, 'unit_validation')}/units"
+    checked = quality_jobs.unit_checks(Tables(spark, tables_dir).unit_inventory)
+    table = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    checked.withColumn("table", table).write.mode("overwrite").partitionBy("table").parquet(base)
+    return sinks.read_parquet_complete(spark, base).select(
+        "snc_uid_cd", "division_nbr", "item_nbr", "store_nbr", "transaction_nbr", "sku_nbr", "reason", "copies"
+    )
 
 
 def legacy_report_lines(report: DataFrame) -> DataFrame:

@@ -188,11 +188,3 @@ def unit_checks(units: DataFrame) -> DataFrame:
         .when(F.col("_versions") > 1, "conflicting_uid")
     )
     return with_versions.withColumn("reason", reason).drop("_versions")
-
-
-def unit_validation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct unit row with its reason (NULL when valid) and copy count."""
-    checked = unit_checks(Tables(spark, tables_dir).unit_inventory)
-    return checked.select(
-        "snc_uid_cd", "division_nbr", "item_nbr", "store_nbr", "transaction_nbr", "sku_nbr", "reason", "copies"
-    )

@@ -1,11 +1,12 @@
--- Issues of the list of stores holding stock, checked against the store table.
-WITH l AS (SELECT DISTINCT store_nbr FROM inventory_history),
-c AS (SELECT store_nbr, COUNT(*) AS listed FROM l GROUP BY store_nbr),
-s AS (SELECT store_nbr, COUNT(*) AS store_rows, MAX(CASE WHEN status_cd = 'CLOSED' THEN 1 ELSE 0 END) AS closed
-      FROM outlet_stores GROUP BY store_nbr),
-j AS (
-  SELECT c.store_nbr, CASE WHEN s.store_rows IS NULL THEN 'unknown' WHEN c.listed > 1 THEN 'repeated'
-    WHEN s.closed = 1 THEN 'closed' END AS issue, c.listed, COALESCE(s.store_rows, 0) AS store_rows
-  FROM c LEFT JOIN s ON c.store_nbr = s.store_nbr
-)
-SELECT * FROM j WHERE issue IS NOT NULL
+-- Store numbers of each list that the store table does not know, that repeat, or whose store is closed.
+SELECT * FROM (
+  SELECT list_nm, store_nbr,
+    CASE WHEN store_rows = 0 THEN 'unknown' WHEN listed > 1 THEN 'repeated' WHEN closed THEN 'closed' END AS issue,
+    listed, store_rows
+  FROM (
+    SELECT list_nm, l.store_nbr, COUNT(*) AS listed,
+      (SELECT COUNT(*) FROM outlet_stores s WHERE s.store_nbr = l.store_nbr) AS store_rows,
+      EXISTS (SELECT 1 FROM outlet_stores s WHERE s.store_nbr = l.store_nbr AND s.status_cd = 'CLOSED') AS closed
+    FROM store_lists l GROUP BY list_nm, l.store_nbr
+  ) c
+) i WHERE issue IS NOT NULL

@@ -6,6 +6,8 @@ runs inside whole-stage code generation and scales with the number of lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,21 +40,21 @@ def bad_number(text: Column) -> Column:
     return F.coalesce((text != F.lit("")) & ~F.trim(text).rlike(DECIMAL_PATTERN), F.lit(False))
 
 
-def parse_feed(lines: DataFrame, keep_line: bool = False) -> DataFrame:
+def parse_feed(lines: DataFrame, keep_line: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Parse ``feed_line`` text into the 37 market columns; empty lines give no row.
 
     Missing trailing fields are NULL and fields past the 37th are dropped. Strings are kept as
-    delivered (no trimming or padding); an empty field is NULL.
+    delivered (no trimming or padding); an empty field is NULL. Other columns of ``lines`` named in
+    ``keep`` come before the market columns.
     """
+    kept = [*(["feed_line"] if keep_line else []), *keep]
     fields = feed_fields("feed_line")
-    parsed = lines.where(F.col("feed_line") != F.lit("")).select(
-        *(["feed_line"] if keep_line else []), fields.alias("_f")
-    )
+    parsed = lines.where(F.col("feed_line") != F.lit("")).select(*kept, fields.alias("_f"))
     cols = []
     for i, (name, dtype) in enumerate(MARKET_COLUMNS):
         value = _field(F.col("_f"), i)
         cols.append((parse_number(value) if name in MARKET_NUMERIC else value).alias(name))
-    return parsed.select(*(["feed_line"] if keep_line else []), *cols)
+    return parsed.select(*kept, *cols)
 
 
 def feed_line_reason(line: Column | str = "feed_line") -> Column:

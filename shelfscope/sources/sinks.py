@@ -87,12 +87,17 @@ def write_with_header(
     lines.write.mode("overwrite").text(path)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed output (its ``_SUCCESS`` marker exists)."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists at ``path``, in whatever file system it names."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    return marker.getFileSystem(conf).exists(marker)
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(conf).exists(place)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a committed output (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def require_complete(spark: SparkSession, path: str) -> str:

@@ -18,6 +18,8 @@ TABLE_NAMES = (
     "core_costs",
     "market_prices",
     "market_feed",
+    "feed_deliveries",
+    "store_lists",
     "inventory_history",
     "unit_inventory",
     "manager_specials",

@@ -6,9 +6,8 @@ written by ``foreachBatch`` into one folder per batch id with ``mode("overwrite"
 restarts from its checkpoint it re-runs an unfinished batch under the same id and replaces that
 batch's folder, so every batch lands exactly once.
 
-Aggregating jobs keep running totals in state, bounded by a watermark on the snapshot day: a row
-may arrive up to ``late_days`` after its day and still updates that day. They emit updated groups
-only (update mode); the current totals are the latest emitted version of each group.
+Jobs that keep totals store each batch's own sums, and readers add them up. There is no state and no
+watermark, so a row counts however late it lands; a batch that runs again replaces its own sums.
 """
 
 from __future__ import annotations
@@ -26,9 +25,6 @@ from shelfscope.operators import pricing as pr
 from shelfscope.schemas import DECISION_NAMES
 from shelfscope.sources.feed import feed_fields, feed_line_reason, parse_feed
 
-DEFAULT_LATE_DAYS = 7
-
-
 def _batch_writer(out_dir: str, prepare=None):
     """A ``foreachBatch`` function writing each batch to ``out_dir/batch_id=<id>``, replacing it."""
 
@@ -46,20 +42,18 @@ def _start(df: DataFrame, name: str, mode: str, writer, checkpoint: str, trigger
     return stream.start()
 
 
-def latest_versions(spark, changes_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The current value of each group from a change log: its row of the highest batch id."""
-    changes = spark.read.parquet(changes_dir)
-    values = [c for c in changes.columns if c not in (*keys, "batch_id")]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def summed_batches(spark, sums_dir: str, keys: Sequence[str]) -> DataFrame:
+    """The current totals: the sums that the batches stored, added up per group."""
+    sums = spark.read.parquet(sums_dir)
+    return sums.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in sums.columns if c not in (*keys, "batch_id")))
 
 
-def compact_changes(spark, changes_dir: str, keys: Sequence[str], current_path: str) -> DataFrame:
-    """Write the current value of every group of a change log as a table, replacing it.
+def compact_sums(spark, sums_dir: str, keys: Sequence[str], current_path: str) -> DataFrame:
+    """Write the current totals of every group as a table, replacing it.
 
-    Readers then scan one table instead of every batch of the log; run it on a schedule.
+    Readers then scan one table instead of the sums of every batch; run it on a schedule.
     """
-    latest_versions(spark, changes_dir, keys).write.mode("overwrite").parquet(current_path)
+    summed_batches(spark, sums_dir, keys).write.mode("overwrite").parquet(current_path)
     return spark.read.parquet(current_path)
 
 
@@ -71,42 +65,38 @@ def stream_eligibility(
     checkpoint: str,
     rules: Sequence[CategoryRule] = RULES_VARIANT_A,
     store_ids: Iterable[str] | DataFrame | None = None,
-    late_days: int = DEFAULT_LATE_DAYS,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep eligibility totals per day current as stock rows stream in; late rows update their day.
 
-    The stream is filtered, joined to the static store and hierarchy tables and summed per day and
-    report key. Updated groups of each batch are appended to ``out_dir/changes``; read the current
-    report with ``latest_versions(spark, f"{out_dir}/changes", ["create_dt", *ELIGIBILITY_KEYS])``.
+    Each batch is filtered, joined to the static store and hierarchy tables and summed per day and report
+    key into ``out_dir/sums``; read the current report with
+    ``summed_batches(spark, f"{out_dir}/sums", ["create_dt", *ELIGIBILITY_KEYS])``.
     """
-    rows = elig.eligible_rows(inventory, None, rules, store_ids)
-    joined = elig.join_hierarchy_cost(elig.join_stores(rows, stores), hierarchy, rules)
-    timed = joined.withColumn("_day_ts", F.col("create_dt").cast("timestamp")).withWatermark(
-        "_day_ts", f"{late_days + 1} days"
-    )
-    totals = elig.inventory_totals(timed, ["_day_ts", "create_dt"]).drop("_day_ts")
-    return _start(totals, "eligibility_totals", "update", _batch_writer(f"{out_dir}/changes"), checkpoint, trigger)
+
+    def totals(batch: DataFrame) -> DataFrame:
+        return elig.eligible_inventory(batch, stores, hierarchy, None, rules, store_ids, by_day=True)
+
+    return _start(inventory, "eligibility_totals", "append", _batch_writer(f"{out_dir}/sums", totals), checkpoint, trigger)
 
 
 def stream_daily_stock_totals(
-    inventory: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    late_days: int = DEFAULT_LATE_DAYS,
-    trigger: dict | None = None,
+    inventory: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Running per-day, per-store row count, quantity and sellable quantity of the stock stream."""
+    """Running per-day, per-store row count, quantity and sellable quantity of the stock stream.
+
+    Each batch stores its own sums in ``out_dir/sums``; ``summed_batches`` adds them up.
+    """
     qty = F.col("on_hand_qty").cast("long")
-    timed = inventory.withColumn("_day_ts", F.col("create_dt").cast("timestamp")).withWatermark(
-        "_day_ts", f"{late_days + 1} days"
-    )
-    totals = timed.groupBy("_day_ts", "create_dt", "store_nbr").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.sum(qty).alias("on_hand"),
-        F.sum(F.when(elig.sellable_predicate(), qty).otherwise(F.lit(0))).alias("sellable"),
-    ).drop("_day_ts")
-    return _start(totals, "daily_stock_totals", "update", _batch_writer(f"{out_dir}/changes"), checkpoint, trigger)
+
+    def totals(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("create_dt", "store_nbr").agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.sum(qty).alias("on_hand"),
+            F.sum(F.when(elig.sellable_predicate(), qty).otherwise(F.lit(0))).alias("sellable"),
+        )
+
+    return _start(inventory, "daily_stock_totals", "append", _batch_writer(f"{out_dir}/sums", totals), checkpoint, trigger)
 
 
 def stream_unit_decisions(

@@ -94,3 +94,14 @@ def test_an_external_table_is_declared_again_and_keeps_its_files(spark, tmp_path
         found = sinks.external_table(spark, "text_numbers", spark.range(1).schema, str(tmp_path / "numbers"))
         assert sorted(row.id for row in found.collect()) == [0, 1, 2]
     spark.sql("DROP TABLE text_numbers")
+
+
+def test_clean_and_quarantined_units_keep_all_columns(spark, sf0001):
+    out = folder(spark, "validation")
+    found = output_jobs.unit_inventory_validation(spark, sf0001, out)
+    stored = spark.read.parquet(f"{out}/units/table=clean")
+    units = spark.read.parquet(f"{sf0001}/unit_inventory.parquet")
+    assert set(units.columns) <= set(stored.columns)
+    assert stored.count() == found.where("reason IS NULL").count() > 0
+    assert spark.read.parquet(f"{out}/units/table=quarantine").where("reason IS NULL").count() == 0
+    assert found.agg(F.sum("copies")).first()[0] == units.count()

@@ -57,10 +57,10 @@ def test_late_rows_update_their_day(spark, lookups):
         [stock_row(3, 5, 4), stock_row(1, 2, 6)],  # the second row lands five days after its day
     ]
     run_batches(spark, batches, lambda s: sj.stream_eligibility(s, stores, hierarchy, out, f"{out}/_checkpoint"))
-    current = sj.latest_versions(spark, f"{out}/changes", ["create_dt", *ELIGIBILITY_KEYS])
+    current = sj.summed_batches(spark, f"{out}/sums", ["create_dt", *ELIGIBILITY_KEYS])
     got = {r["create_dt"].day: (r["ON_HAND"], r["CUR_SLL_PRC"], r["COST_AMT"]) for r in current.collect()}
     assert got == {1: (5, 20.0, 4.0), 2: (4, 10.0, 2.0), 3: (5, 10.0, 2.0)}
-    compacted = sj.compact_changes(spark, f"{out}/changes", ["create_dt", *ELIGIBILITY_KEYS], f"{out}/current")
+    compacted = sj.compact_sums(spark, f"{out}/sums", ["create_dt", *ELIGIBILITY_KEYS], f"{out}/current")
     assert sorted(r["ON_HAND"] for r in compacted.collect()) == [4, 5, 5]
 
 
@@ -71,11 +71,29 @@ def test_daily_totals_count_every_row(spark):
         [stock_row(1, 1, 5), stock_row(2, -1, 3)],
     ]
     run_batches(spark, batches, lambda s: sj.stream_daily_stock_totals(s, out, f"{out}/_checkpoint"))
-    current = sj.latest_versions(spark, f"{out}/changes", ["create_dt", "store_nbr"])
+    current = sj.summed_batches(spark, f"{out}/sums", ["create_dt", "store_nbr"])
     got = {r["create_dt"].day: (r["row_count"], r["on_hand"], r["sellable"]) for r in current.collect()}
     assert got == {1: (4, 11, 4), 2: (1, -1, 0)}
 
 
+def test_a_row_a_month_late_counts_and_a_repeated_batch_counts_once(spark):
+    out = folder(spark, "late")
+    batches = [[stock_row(1, 3, 2), stock_row(31, 1, 31)], [stock_row(1, 4, 31), stock_row(31, 2, 31)]]
+    run_batches(spark, batches, lambda s: sj.stream_daily_stock_totals(s, out, f"{out}/_checkpoint"))
+    expected = {1: (2, 7, 7), 31: (2, 3, 3)}
+
+    def totals():
+        rows = sj.summed_batches(spark, f"{out}/sums", ["create_dt", "store_nbr"]).collect()
+        return {r["create_dt"].day: (r["row_count"], r["on_hand"], r["sellable"]) for r in rows}
+
+    assert totals() == expected
+    # A restart after a crash runs an unfinished batch again under its own id.
+    again = spark.read.parquet(f"{out}/sums/batch_id=1").collect()
+    writer = sj._batch_writer(f"{out}/sums")
+    writer(spark.createDataFrame(again, "create_dt date, store_nbr string, row_count long, on_hand long, sellable long"), 1)
+    assert totals() == expected
+
+
 def test_feed_stream_splits_good_and_bad_lines(spark):
     from shelfscope.schemas import MARKET_COLUMNS
 
