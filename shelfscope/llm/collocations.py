@@ -7,6 +7,9 @@ the sum of the leaves in it.
 
 A first word that alone would burst a group is told apart by the words behind it, until one that is rare
 enough follows. The few nodes above that point are spread over several groups, whose sums are added up.
+
+No phrase is more frequent than a word or a pair of words in it. So words, then pairs, are counted first, and
+only windows made of frequent pairs are sent to their groups.
 """
 
 from __future__ import annotations
@@ -28,13 +31,13 @@ from shelfscope.llm.tables import read_table, stored
 MOST_WORDS = 5
 LEAST_COUNT = 100
 PHRASES_PER_LANGUAGE = 2000
-# Windows of words in a group, on average; a first word with a quarter of that many is split further.
+# Windows of words in a group, at most on average; a first word with more occurrences is split further.
 GROUP_WINDOWS = 1_000_000
 MOST_SPLIT_WORDS = 100_000
-# Bytes of text whose windows are put together before they are sent to their groups.
+# Bytes of text whose pairs or windows are put together before they are sent to their groups.
 BLOCK_BYTES = 4_000_000
 REMEMBERED_WORDS = 500_000
-# Frequent words are marked in so many bits by their hash. Others may share a bit; they are dropped by count.
+# Frequent words and pairs are marked in so many bits by their hash. Others may share a bit; they go by their count.
 MARK_BITS = 25
 _TOKENS = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
 _BREAKS = frozenset(bytes([value]) for value in b".,;:!?\n\v\f\r")
@@ -80,16 +83,22 @@ def _chained(key: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def grouped_windows(words: np.ndarray, split: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The windows of up to ``MOST_WORDS`` words at each place of ``words``, where 0 ends a piece.
+def pair_keys(words: np.ndarray) -> np.ndarray:
+    """A number for every word and the one behind it."""
+    return _chained(_chained(np.ones(len(words) - 1, np.uint64), words[:-1]), words[1:])
+
+
+def grouped_windows(words: np.ndarray, paired: np.ndarray, split: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows of up to ``MOST_WORDS`` words at each place of ``words``, ended by the first pair not in ``paired``.
 
     Returns the group of each different window, its words (0 behind its end), and how often it stands here.
-    Windows of one word are left out. ``split`` holds, in order, the words that do not fill a group alone.
+    Windows of one word are left out. ``split`` holds, in order, the words that may not fill a group alone.
     """
-    padded = np.append(words, np.zeros(MOST_WORDS, np.int64))
-    starts = np.flatnonzero((padded[: len(words)] != 0) & (padded[1 : len(words) + 1] != 0))
-    windows = padded[starts[:, None] + np.arange(MOST_WORDS)]
-    windows[:, 2:][np.logical_or.accumulate(windows[:, 2:] == 0, axis=1)] = 0
+    starts = np.flatnonzero(paired)
+    steps = np.arange(MOST_WORDS)
+    windows = np.append(words, np.zeros(MOST_WORDS, np.int64))[starts[:, None] + steps]
+    paired = np.append(paired, np.zeros(MOST_WORDS, bool))[starts[:, None] + steps[:-1]]
+    windows[:, 1:][~np.logical_and.accumulate(paired, axis=1)] = 0
     prefix = key = _chained(np.ones(len(starts), np.uint64), windows[:, 0].copy())
     open_ = np.isin(windows[:, 0], split)
     for depth in range(1, MOST_WORDS):
@@ -127,68 +136,114 @@ def count_words(docs: DataFrame) -> DataFrame:
     return found.groupBy("lang", "word", "hash").agg(F.sum("n").alias("n"))
 
 
+def _marks(hashes: DataFrame) -> np.ndarray:
+    """Bits that tell which hashes (``hash``) may be in this table: ``2 ** MARK_BITS`` bits, whatever its size."""
+    place = F.shiftrightunsigned("hash", 64 - MARK_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    found = hashes.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    marks = np.zeros(1 << MARK_BITS - 6, np.uint64)
+    marks[found.column("at").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return marks
+
+
+def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes.view(np.uint64) >> np.uint64(64 - MARK_BITS)
+    return marks[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) != 0
+
+
+def _word_blocks(batches: Iterator[pa.RecordBatch], marks: np.ndarray) -> Iterator[np.ndarray]:
+    """The word hashes of many texts in a row, with 0 for breaks and for words that are not frequent."""
+    known: dict[str, dict[bytes, int]] = {}
+    waiting: list[np.ndarray] = []
+
+    def block() -> np.ndarray:
+        words = np.concatenate(waiting)
+        words[~_marked(marks, words)] = 0
+        waiting.clear()
+        return words
+
+    size = 0
+    for language, tokens in _texts(batches):
+        hashes = known.setdefault(language, dict.fromkeys(_BREAKS, 0))
+        for word in set(tokens).difference(hashes):
+            hashes[word] = word_hash(word, language)
+        waiting.append(np.fromiter(chain(map(hashes.__getitem__, tokens), (0,)), np.int64, len(tokens) + 1))
+        size += sum(map(len, tokens))
+        if sum(map(len, known.values())) > REMEMBERED_WORDS:
+            known.clear()
+        if size > BLOCK_BYTES:
+            yield block()
+            size = 0
+    if waiting:
+        yield block()
+
+
+def _by_group(group: np.ndarray, values: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """One row for each group, whose numbers stand together, with its values and counts as bytes."""
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)] if len(group) else [0]
+    packed = ([part[start:stop].tobytes() for start, stop in zip(cuts, cuts[1:], strict=False)] for part in (values, counts.astype(np.int32)))
+    columns = [pa.array(group[cuts[:-1]].astype(np.int64)), *(pa.array(part, pa.binary()) for part in packed)]
+    return pa.RecordBatch.from_arrays(columns, _GROUPED)
+
+
+_GROUPED = ["group", "values", "counts"]
+_GROUPED_SHAPE = "group long, values binary, counts binary"
+
+
+def _together(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    values, counts = (b"".join(group.column(name).to_pylist()) for name in _GROUPED[1:])
+    return np.frombuffer(values, np.int64), np.frombuffer(counts, np.int32).astype(np.int64)
+
+
+def frequent_pairs(docs: DataFrame, marks: np.ndarray, groups: int, least: int) -> DataFrame:
+    """The keys (``hash``) of all pairs of neighbouring marked words with ``least`` occurrences."""
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _word_blocks(batches, shared.value):
+            keys = np.sort(pair_keys(words)[(words[:-1] != 0) & (words[1:] != 0)])
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+            found = keys[first]
+            yield _by_group((found >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32), found, np.diff(np.append(first, len(keys))))
+
+    def count(group: pa.Table) -> pa.Table:
+        keys, counts = _together(group)
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        return pa.table({"hash": keys[first][np.add.reduceat(counts, first) >= least]})
+
+    return docs.select("lang", "text").mapInArrow(send, _GROUPED_SHAPE).groupBy("group").applyInArrow(count, "hash long")
+
+
 def count_phrases(docs: DataFrame, words: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """All phrases of 2 to ``MOST_WORDS`` words with ``least`` occurrences: ``words`` (their hashes) and ``a``.
 
     ``words`` is a stored result of ``count_words``.
     """
-    spark = docs.sparkSession
     total = words.agg(F.sum("n")).first()[0] or 0
     groups = total // GROUP_WINDOWS + 1
     # So at most MOST_SPLIT_WORDS words are split, whatever the size of the corpus.
-    too_many = max(GROUP_WINDOWS // 4, total // MOST_SPLIT_WORDS)
+    too_many = max(GROUP_WINDOWS, total // MOST_SPLIT_WORDS)
     split = np.sort(words.filter(F.col("n") > too_many).select("hash").toArrow().column(0).to_numpy())
-    # At most 2 ** (MARK_BITS - 6) rows of 64 bits each.
-    place = F.shiftrightunsigned("hash", 64 - MARK_BITS)
-    marks = words.filter(F.col("n") >= least).select(F.shiftright(place, 6).alias("at"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - MARK_BITS}) & 63 AS int))").alias("bit"))
-    marks = marks.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
-    marked = np.zeros(1 << MARK_BITS - 6, np.uint64)
-    marked[marks.column("at").to_numpy()] = marks.column("bits").to_numpy().view(np.uint64)
-    shared = spark.sparkContext.broadcast((marked, split))
+    marks = _marks(words.filter(F.col("n") >= least))
+    shared = docs.sparkSession.sparkContext.broadcast((marks, _marks(frequent_pairs(docs, marks, groups, least)), split))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked, split = shared.value
-        known: dict[str, dict[bytes, int]] = {}
-        waiting: list[np.ndarray] = []
-        size = 0
-
-        def block() -> pa.RecordBatch:
-            words = np.concatenate(waiting)
-            place = words.view(np.uint64) >> np.uint64(64 - MARK_BITS)
-            words[(marked[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)) == 0] = 0
-            group, windows, counts = grouped_windows(words, split, groups)
-            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)] if len(group) else [0]
-            columns = [
-                pa.array(group[cuts[:-1]], pa.int64()),
-                *(pa.array([values[start:stop].tobytes() for start, stop in zip(cuts, cuts[1:], strict=False)], pa.binary()) for values in (windows, counts)),
-            ]
-            waiting.clear()
-            return pa.RecordBatch.from_arrays(columns, ["group", "windows", "counts"])
-
-        for language, tokens in _texts(batches):
-            hashes = known.setdefault(language, dict.fromkeys(_BREAKS, 0))
-            for word in set(tokens).difference(hashes):
-                hashes[word] = word_hash(word, language)
-            waiting.append(np.fromiter(chain(map(hashes.__getitem__, tokens), (0,)), np.int64, len(tokens) + 1))
-            size += len(tokens) * 6
-            if sum(map(len, known.values())) > REMEMBERED_WORDS:
-                known.clear()
-            if size > BLOCK_BYTES:
-                yield block()
-                size = 0
-        if waiting:
-            yield block()
+        marks, pair_marks, split = shared.value
+        for words in _word_blocks(batches, marks):
+            paired = (words[:-1] != 0) & (words[1:] != 0) & _marked(pair_marks, pair_keys(words))
+            yield _by_group(*grouped_windows(words, paired, split, groups))
 
     def count(group: pa.Table) -> pa.Table:
-        split = shared.value[1]
-        windows, counts = (np.frombuffer(b"".join(group.column(name).to_pylist()), np.int64) for name in ("windows", "counts"))
-        found = list(subtree_counts(windows.reshape(-1, MOST_WORDS), counts, split, least))
+        windows, counts = _together(group)
+        found = list(subtree_counts(windows.reshape(-1, MOST_WORDS), counts, shared.value[2], least))
         lengths = np.concatenate([np.full(len(totals), phrases.shape[1]) for phrases, totals in found])
         ends = pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32))
         phrases = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([phrases.ravel() for phrases, _ in found])))
         return pa.Table.from_arrays([phrases, pa.array(np.concatenate([totals for _, totals in found]))], names=["words", "a"])
 
-    sent = docs.select("lang", "text").mapInArrow(send, "group long, windows binary, counts binary")
+    sent = docs.select("lang", "text").mapInArrow(send, _GROUPED_SHAPE)
     nodes = sent.groupBy("group").applyInArrow(count, "words array<long>, a long")
     return nodes.groupBy("words").agg(F.sum("a").alias("a")).filter(F.col("a") >= least)
 
