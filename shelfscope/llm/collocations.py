@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import broadcast
 
+from shelfscope.llm.hashes import chained
 from shelfscope.llm.tables import read_table, stored
 
 MOST_WORDS = 5
@@ -76,16 +77,9 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from told()
 
 
-def _chained(key: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """A well-spread number for the words behind ``key`` and the next one, in this order."""
-    mixed = (key ^ (key >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + words.view(np.uint64)
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
-    return mixed ^ (mixed >> np.uint64(32))
-
-
 def pair_keys(words: np.ndarray) -> np.ndarray:
     """A number for every word and the one behind it."""
-    return _chained(_chained(np.ones(len(words) - 1, np.uint64), words[:-1]), words[1:])
+    return chained(chained(np.ones(len(words) - 1, np.uint64), words[:-1]), words[1:])
 
 
 def grouped_windows(words: np.ndarray, paired: np.ndarray, split: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,10 +93,10 @@ def grouped_windows(words: np.ndarray, paired: np.ndarray, split: np.ndarray, gr
     windows = np.append(words, np.zeros(MOST_WORDS, np.int64))[starts[:, None] + steps]
     paired = np.append(paired, np.zeros(MOST_WORDS, bool))[starts[:, None] + steps[:-1]]
     windows[:, 1:][~np.logical_and.accumulate(paired, axis=1)] = 0
-    prefix = key = _chained(np.ones(len(starts), np.uint64), windows[:, 0].copy())
+    prefix = key = chained(np.ones(len(starts), np.uint64), windows[:, 0].copy())
     open_ = np.isin(windows[:, 0], split)
     for depth in range(1, MOST_WORDS):
-        key = _chained(key, windows[:, depth].copy())
+        key = chained(key, windows[:, depth].copy())
         prefix = np.where(open_, key, prefix)
         open_ &= np.isin(windows[:, depth], split)
     group = (prefix % np.uint64(groups)).astype(np.int64)
