@@ -5,9 +5,10 @@
 * The rest are indexed by their rarest shared shingles. Two sets that are alike share one of these, and where it
   stands in both bounds how much else they can share. Lists are cut into blocks by that position, and whole blocks
   are skipped.
-* Answers are derived from those of a similar set. Every set of a list is first compared with the list's head.
-  Sets alike to one head are linked through it, so a group of near copies takes one comparison for each member. Of
-  the rest, the distance of both sets to the head tells most pairs that cannot be alike.
+* Answers are derived from those of a similar set. Every set is first compared with the first heads of its lists.
+  Sets alike to one head are linked through it, so a group of near copies takes a few comparisons for each member.
+  Only sets that are still apart are compared with each other, and the distance of both to a common head tells most
+  pairs that cannot be alike.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
 GROUP_SHINGLES = 2_000_000
 BLOCK_PLACES = 4
+# Heads that each set is compared with first; pairs that these leave apart are all looked at afterwards.
+FIRST_HEADS = 3
 # Characters of text whose shingles are worked out together.
 BLOCK_CHARS = 4_000_000
 REMEMBERED_WORDS = 500_000
@@ -200,7 +203,9 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     heads = index.groupBy("shingle").agg(F.min_by(F.struct("node", "n"), "node").alias("head"), F.count("*").alias("sets")).filter("sets > 1")
     listed = index.join(heads.drop("sets"), "shingle").select("*", F.col("head.node").alias("a"), F.col("head.n").alias("head_n")).drop("head")
     possible = _alike(F.least("n", "head_n"), F.col("n"), F.col("head_n")) & (F.col("node") != F.col("a"))
-    near = stored(_compared(listed.filter(possible).select("a", F.col("node").alias("b")).distinct(), sets), "compared-with-heads")
+    first = listed.filter(possible).groupBy(F.col("node").alias("b")).agg(F.sort_array(F.collect_set("a")).alias("heads"))
+    first = first.select(F.explode(F.slice("heads", 1, FIRST_HEADS)).alias("a"), "b")
+    near = stored(_compared(first, sets), "compared-with-heads")
     links = near.filter("alike").select("a", "b")
 
     roots = smallest_reachable(links)

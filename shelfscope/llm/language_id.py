@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.tables import fold, read_table, stored
+from shelfscope.llm.tables import drawn, fold, read_table, stored
 
 PIECE_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
@@ -262,11 +262,10 @@ def train_on_documents(
     pieces = read_pieces(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_FILE))
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~F.coalesce(held_out(F.col("doc_id")), F.lit(False)))
     sizes = {row.lang: row.n for row in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     chosen = F.lit(False)
     for lang, size in sizes.items():
         share = min(1.0, max(train_rows / sum(sizes.values()), language_rows / size))
-        chosen = chosen | ((F.col("lang") == lang) & (draw < int(share * 1_000_000)))
+        chosen = chosen | ((F.col("lang") == lang) & drawn("text", share))
     return train(known.filter(chosen), pieces)
 
 

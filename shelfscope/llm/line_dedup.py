@@ -126,5 +126,5 @@ def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents without repeated passages; one of which nothing but white space is left goes."""
-    found = remove_repeated_passages(docs).filter((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    found = remove_repeated_passages(docs).filter((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return found.select(*(F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns))

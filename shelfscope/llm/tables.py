@@ -27,3 +27,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document: the CRC-32 of its id written as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
+
+
+def drawn(column: str, share: float) -> Column:
+    """Whether a row belongs to a sample of this share of all rows, told by 53 bits of a hash of ``column``."""
+    return F.xxhash64(column).bitwiseAND(F.lit((1 << 53) - 1)) < int(share * (1 << 53))

@@ -8,7 +8,6 @@ the two log-likelihoods per word, so a long text is not more toxic for its lengt
 from __future__ import annotations
 
 import string
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.tables import fold, read_table
+from shelfscope.llm.tables import drawn, fold, read_table
 
 # Taken off each count and given to the shared backoff, for ordinary and toxic texts. The larger one asks
 # for more than a chance meeting before a word speaks for the toxic class.
@@ -154,11 +153,10 @@ def training_texts(docs: DataFrame, labels: DataFrame, class_rows: int) -> DataF
     """About ``class_rows`` labelled texts of each class, none of them held out, chosen by a hash."""
     known = labels.select("doc_id", "toxic").dropna().distinct().filter(~held_out(F.col("doc_id")))
     sizes = {row.toxic: row.n for row in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     chosen = F.lit(False)
     for side in (0, 1):
         share = min(1.0, class_rows / max(1, sizes.get(side, 0)))
-        chosen = chosen | ((F.col("toxic") == side) & (draw < int(share * 1_000_000)))
+        chosen = chosen | ((F.col("toxic") == side) & drawn("doc_id", share))
     sample = F.broadcast(known.filter(chosen))  # at most about twice class_rows ids
     return docs.select("doc_id", "text").filter(F.col("text").isNotNull()).join(sample, "doc_id").select("toxic", "text")
 

@@ -14,6 +14,7 @@ import tiktoken
 import xxhash
 
 from shelfscope.llm import byte_bpe, html_text, language_id, line_dedup, mixing, quality_rules, repeated_spans, simhash, toxicity
+from shelfscope.llm.tables import drawn
 
 
 def test_encoding_equals_the_tokenizer_library(spark, write_documents, odd_rows):
@@ -244,3 +245,8 @@ def test_encoding_different_words_needs_little_memory(tmp_path):
     env = os.environ | {"PYTHONPATH": os.path.dirname(root)}
     done = subprocess.run([sys.executable, program], env=env, capture_output=True, text=True, check=True)
     assert int(done.stdout) < 450
+
+
+def test_a_share_below_one_in_a_million_still_draws_rows(spark):
+    rows = spark.range(4_000_000)
+    assert 0 < rows.filter(drawn("id", 5e-6)).count() < 60 and rows.filter(~drawn("id", 1.0)).count() == 0
