@@ -25,8 +25,8 @@ def _let(value: Column, use) -> Column:
 def anchors(text: Column, size: int = RUN_WORDS) -> Column:
     """The 32-bit hashes of the anchors of a text, each once, in the order of the text.
 
-    A text of fewer than ``size`` words has one anchor, all its words. A null text counts as empty, and a
-    text without words has the anchor of an empty one, so every text has a fingerprint.
+    A short text may have no such run; all its words are then its one anchor. A null text counts as empty,
+    and a text without words has the anchor of an empty one, so every text has a fingerprint.
     """
 
     def units(words: Column) -> Column:
@@ -36,8 +36,9 @@ def anchors(text: Column, size: int = RUN_WORDS) -> Column:
     def taken(hashes: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(hashes) - (size - 1), F.lit(1)))
         runs = F.transform(starts, lambda at: F.slice(hashes, at, size))
-        closed = F.filter(runs, lambda run: F.array_min(run).isin(F.get(run, F.lit(0)), F.get(run, F.size(run) - 1)) | (F.size(run) < size))
-        return F.transform(closed, lambda run: F.shiftright(F.xxhash64(run), 32).cast("int"))
+        closed = F.filter(runs, lambda run: F.array_min(run).isin(F.get(run, F.lit(0)), F.get(run, F.size(run) - 1)))
+        some = _let(closed, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(hashes)))
+        return F.transform(some, lambda run: F.shiftright(F.xxhash64(run), 32).cast("int"))
 
     words = F.split(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, " ")), " ")
     return F.array_distinct(_let(F.transform(_let(words, units), lambda unit: F.xxhash64(unit)), taken))

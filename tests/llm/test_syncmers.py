@@ -12,11 +12,10 @@ from shelfscope.llm.syncmers import LONGEST_WORD, RUN_WORDS, anchors, fingerprin
 def _runs(text: str | None) -> set[tuple[str, ...]]:
     """The anchors of a text, as runs of words."""
     units = [unit for word in (text or "").split() for unit in (word if len(word) > LONGEST_WORD else [word])]
-    if len(units) < RUN_WORDS:
-        return {tuple(units)}
     hashes = [(xxhash.xxh64_intdigest(unit, 42) ^ (1 << 63)) for unit in units]  # in signed order
     starts = range(len(units) - RUN_WORDS + 1)
-    return {tuple(units[at : at + RUN_WORDS]) for at in starts if min(hashes[at : at + RUN_WORDS]) in (hashes[at], hashes[at + RUN_WORDS - 1])}
+    closed = {tuple(units[at : at + RUN_WORDS]) for at in starts if min(hashes[at : at + RUN_WORDS]) in (hashes[at], hashes[at + RUN_WORDS - 1])}
+    return closed or {tuple(units)}
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +30,7 @@ def pairs(spark):
     return [
         (None, ""), ("", "a"), ("one two", " one\n two "), (text(40), text(40)), (shared, shared), ("x" * 500, "x" * 499 + "y"),
         (letters, letters[:600] + letters[:300][::-1]), (f"{text(20_000)} {shared} {text(300)}", f"{text(50)} {shared} {text(20_000)}"),
+        *((text(size), text(size)) for size in range(1, 10) for _ in range(8)),
     ]
 
 
@@ -48,4 +48,4 @@ def test_equal_texts_have_equal_fingerprints(spark, pairs):
     rows = spark.createDataFrame(pairs, "one string, other string")
     found = rows.select(*(fingerprint(anchors(F.col(name))).alias(name) for name in ("one", "other"))).collect()
     assert all(row.one and len(row.one) % 8 == 0 for row in found)
-    assert [row.one == row.other for row in found] == [True, False, True, False, True, False, False, False]
+    assert [row.one == row.other for row in found] == [True, False, True, False, True, False, False, False] + [False] * 72
