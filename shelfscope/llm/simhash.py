@@ -108,7 +108,8 @@ def near_fingerprints(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFram
         first_entry = first_entry | (own & earlier & here)
         earlier = earlier & (F.bit_count(bits) > 1)
     same = (left["entry"] == right["entry"]) & (F.col("a") < F.col("b")) & (F.bit_count(differ) <= most_bits) & first_entry
-    return left.join(right, same).select("a", "b")
+    # Spark takes the entries to be as small as the fingerprints and would collect them all for a broadcast.
+    return left.hint("merge").join(right, same).select("a", "b")
 
 
 def group_fingerprints(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
