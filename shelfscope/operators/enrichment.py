@@ -93,32 +93,36 @@ def exclude_specials(units: DataFrame, approved: DataFrame) -> DataFrame:
     return units.join(special_keys(approved), SPECIAL_KEYS, "left_anti")
 
 
+MODEL_FIELDS = [*ITEM_KEY, "model_nbr"]
+BRAND_FIELDS = [*ITEM_KEY, "brand_nm"]
+STORE_FIELDS = ["store_nbr", "region", "district", "location_city_desc", "store_format", "store_group"]
+COST_FIELDS = [*ITEM_KEY, "core_cost"]
+
+
 def join_models(units: DataFrame, models: DataFrame, distinct_lookup: bool = True) -> DataFrame:
     """Inner join to item models: adds ``model_nbr``; items without a model drop out."""
-    lookup = models.select(*ITEM_KEY, "model_nbr")
+    lookup = models.select(*MODEL_FIELDS)
     lookup = lookup.distinct() if distinct_lookup else lookup
     return units.join(bounded_broadcast(lookup), ITEM_KEY, "inner")
 
 
 def join_brands(units: DataFrame, hierarchy: DataFrame, distinct_lookup: bool = True) -> DataFrame:
     """Left join to the item hierarchy on division and item only: adds ``brand_nm``."""
-    lookup = hierarchy.select(*ITEM_KEY, "brand_nm")
+    lookup = hierarchy.select(*BRAND_FIELDS)
     lookup = lookup.distinct() if distinct_lookup else lookup
     return units.join(bounded_broadcast(lookup), ITEM_KEY, "left")
 
 
 def join_store_attributes(units: DataFrame, profiles: DataFrame, distinct_lookup: bool = True) -> DataFrame:
     """Left join to store profiles: adds region, district, city, format and store group."""
-    lookup = profiles.select(
-        "store_nbr", "region", "district", "location_city_desc", "store_format", "store_group"
-    )
+    lookup = profiles.select(*STORE_FIELDS)
     lookup = lookup.distinct() if distinct_lookup else lookup
     return units.join(bounded_broadcast(lookup), "store_nbr", "left")
 
 
 def join_core_costs(units: DataFrame, costs: DataFrame, distinct_lookup: bool = True) -> DataFrame:
     """Left join to core costs: adds ``core_cost``; an item with two costs gets two rows."""
-    lookup = costs.select(*ITEM_KEY, "core_cost")
+    lookup = costs.select(*COST_FIELDS)
     lookup = lookup.distinct() if distinct_lookup else lookup
     return units.join(bounded_broadcast(lookup), ITEM_KEY, "left")
 
@@ -142,6 +146,25 @@ def join_market_prices(
     return units.join(bounded_broadcast(lookup), ITEM_KEY, "inner")
 
 
+def join_lookups(
+    units: DataFrame,
+    models: DataFrame,
+    hierarchy: DataFrame,
+    profiles: DataFrame,
+    costs: DataFrame,
+    market: DataFrame,
+    keep_market: Sequence[str] = (),
+    distinct_lookups: bool = True,
+) -> DataFrame:
+    """Enrich units with every lookup.
+
+    The two inner joins (models, market) run first so units without a model or market row drop out early.
+    """
+    priced = join_market_prices(join_models(units, models, distinct_lookups), market, distinct_lookups, keep_market)
+    stores = join_store_attributes(join_brands(priced, hierarchy, distinct_lookups), profiles, distinct_lookups)
+    return join_core_costs(stores, costs, distinct_lookups)
+
+
 def priced_units(
     units: DataFrame,
     specials: DataFrame,
@@ -159,13 +182,11 @@ def priced_units(
     Only the unit columns the decision table keeps are carried past the special check, and they are
     de-duplicated there: together with the de-duplicated lookups this makes every enriched row
     distinct, so the decision table needs no de-duplication of its own wide rows. The one shuffle of
-    unit rows is thus on narrow rows, before any lookup can multiply them. The two inner joins
-    (models, market) run first so units without a model or market row drop out early. A stream
+    unit rows is thus on narrow rows, before any lookup can multiply them. A stream
     passes ``dedupe_units=False`` and removes repeated units with its own watermarked state. Market columns
     named in ``keep_market`` are carried along.
     """
     candidates = exclude_specials(repricing_candidates(units, cfg), approved_specials(specials, cfg))
     kept = candidates.select(*DECIDED_UNIT_COLUMNS)
     kept = kept.distinct() if dedupe_units else kept
-    enriched = join_market_prices(join_models(kept, models), market, keep=keep_market)
-    return join_core_costs(join_store_attributes(join_brands(enriched, hierarchy), profiles), costs)
+    return join_lookups(kept, models, hierarchy, profiles, costs, market, keep_market)

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfscope.config import DEFAULT_PRICING, RULES_VARIANT_A, CategoryRule, PricingConfig
+from shelfscope.functions.joins import bounded_broadcast
 from shelfscope.operators import eligibility as elig
 from shelfscope.operators import enrichment as enr
 from shelfscope.operators import pricing as pr
-from shelfscope.schemas import DECISION_NAMES
+from shelfscope.session import cut_lineage
 from shelfscope.sources.feed import feed_fields, feed_line_reason, parse_feed
 
 def _batch_writer(out_dir: str, prepare=None):
@@ -116,13 +117,26 @@ def stream_unit_decisions(
 
     Units are narrowed to the columns a decision needs before they are compared, so a unit that is only
     touched again gives no second decision, and one that arrives late is decided like any other. The
-    state holds one narrow row for each candidate unit. Identical decision rows of one batch are written
-    once.
+    state holds one narrow row for each candidate unit.
+
+    The lookups are pruned and de-duplicated once, when the query starts, and not in every batch. Distinct
+    units joined to distinct lookup rows give distinct decisions, so a batch shuffles its units only once.
     """
-    enriched = enr.priced_units(units, specials, models, hierarchy, profiles, costs, market, cfg)
-    decisions = pr.decision_columns(enriched, cfg)
-    writer = _batch_writer(f"{out_dir}/decisions", lambda b: b.select(*DECISION_NAMES).distinct())
-    return _start(decisions, "unit_decisions", "append", writer, checkpoint, trigger)
+    special_keys = cut_lineage(enr.special_keys(enr.approved_specials(specials, cfg)))
+    candidates = enr.repricing_candidates(units, cfg).join(bounded_broadcast(special_keys), enr.SPECIAL_KEYS, "left_anti")
+    lookups = [
+        cut_lineage(lookup.select(*fields).distinct())
+        for lookup, fields in (
+            (models, enr.MODEL_FIELDS),
+            (hierarchy, enr.BRAND_FIELDS),
+            (profiles, enr.STORE_FIELDS),
+            (costs, enr.COST_FIELDS),
+            (market, enr.MARKET_FIELDS),
+        )
+    ]
+    enriched = enr.join_lookups(candidates.select(*enr.DECIDED_UNIT_COLUMNS).distinct(), *lookups, distinct_lookups=False)
+    writer = _batch_writer(f"{out_dir}/decisions")
+    return _start(pr.decision_columns(enriched, cfg), "unit_decisions", "append", writer, checkpoint, trigger)
 
 
 def stream_feed_ingest(

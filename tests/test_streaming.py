@@ -134,3 +134,45 @@ def test_unit_copies_in_later_batches_add_nothing(spark, sf0001):
     ).awaitTermination()
     streamed = spark.read.parquet(f"{out}/decisions").drop("batch_id")
     assert normalise(spark_rows(streamed)) == normalise(spark_rows(price_decisions(spark, sf0001)))
+
+
+def test_a_batch_of_units_is_shuffled_once(spark, capsys):
+    from shelfscope.operators import enrichment as enr
+
+    unit = {
+        "snc_uid_cd": "U1", "division_nbr": "022", "item_nbr": "00001", "line_nbr": "01", "subline_nbr": "01",
+        "store_nbr": "0000001", "sku_nbr": "991", "transaction_nbr": "0001", "item_desc": "WASHER",
+        "current_price_amt": 50000.0, "regular_price_amt": 90000.0, "cadence_level_flg": "1", "active_flg": "1",
+        "store_unit_type_cd": "4", "last_update_ts": dt.datetime(2018, 12, 1),
+    }
+    schema = ", ".join(f"{name} {'double' if name.endswith('_amt') else 'timestamp' if name.endswith('_ts') else 'string'}" for name in unit)
+    landing, out = folder(spark, "one-unit"), folder(spark, "one-unit-out")
+    rows = [tuple(unit.values()), tuple((unit | {"snc_uid_cd": "U2"}).values())]
+    spark.createDataFrame(rows + rows, schema).write.parquet(landing)
+
+    def lookup(fields, copies=2):
+        """Equal rows of a lookup: every value is text that also reads as a number."""
+        values = {"division_nbr": "022", "item_nbr": "00001", "store_nbr": "0000001"}
+        row = tuple(values.get(name, "400") for name in fields)
+        typed = [F.col(name).cast("string" if name in values or name == "store_group" else "double") for name in fields]
+        path = folder(spark, "lookup")  # a stored table has a known size
+        spark.createDataFrame([row] * copies, ", ".join(f"{name} string" for name in fields)).select(*typed).write.parquet(path)
+        return spark.read.parquet(path)
+
+    specials = folder(spark, "specials")
+    spark.createDataFrame(
+        [("S1", "22", "1", "1", "U2", "Y", "2018")],
+        "special_id string, division_number string, item_number string, plus_4_number string, item_uid string, approval_flag string, year_nbr string",
+    ).write.parquet(specials)
+    fields = (
+        [*enr.ITEM_KEY, "model_nbr"], [*enr.ITEM_KEY, "brand_nm"],
+        ["store_nbr", "region", "district", "location_city_desc", "store_format", "store_group"],
+        [*enr.ITEM_KEY, "core_cost"], enr.MARKET_FIELDS,
+    )
+    units = spark.readStream.schema(schema).parquet(landing)
+    query = sj.stream_unit_decisions(units, spark.read.parquet(specials), *map(lookup, fields), out, f"{out}/_checkpoint")
+    query.awaitTermination()
+    assert [row.snc_uid_cd for row in spark.read.parquet(f"{out}/decisions").collect()] == ["U1"]
+    capsys.readouterr()
+    query.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
