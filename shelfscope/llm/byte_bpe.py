@@ -32,8 +32,10 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Encoded stretches that a Python worker keeps between batches; beyond it, the memory starts anew.
 REMEMBERED_STRETCHES = 400_000
 # New stretches gathered before their merges are replayed, and the characters replayed at a time.
-NEW_STRETCHES = 150_000
-REPLAYED_CHARS = 2_000_000
+NEW_STRETCHES = 100_000
+REPLAYED_CHARS = 1_000_000
+# Places whose first pairs are looked up at a time.
+NOTED_PLACES = 200_000
 # Longer texts are read in parts.
 PART_CHARS = 250_000
 
@@ -57,18 +59,18 @@ class MergeReplay:
             if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None
         )
         self.pairs = np.array([pair for pair, _ in pairs] + [np.iinfo(np.int64).max])
-        self.merged = np.array([rank for _, rank in pairs] + [-1])
-        self.byte_ranks = np.array([ranks[bytes([value])] for value in range(256)])
+        self.merged = np.array([rank for _, rank in pairs] + [-1], np.int32)
+        self.byte_ranks = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
 
     @staticmethod
     def _pair(left, right):
         """One number for a pair of tokens; negative if either place holds no token."""
-        return left << 32 | right
+        return np.left_shift(left, 32, dtype=np.int64) | right
 
     def _merge_ranks(self, pairs: np.ndarray) -> np.ndarray:
         """The rank of the token that each pair merges to, or -1."""
         found = np.searchsorted(self.pairs, pairs)
-        return np.where(self.pairs[found] == pairs, self.merged[found], -1)
+        return np.where(self.pairs[found] == pairs, self.merged[found], np.int32(-1))
 
     def encode_word(self, word: bytes) -> list[int]:
         """One word by itself: merge the leftmost pair of the lowest rank until none is left."""
@@ -91,8 +93,8 @@ class MergeReplay:
         ends = np.cumsum(lengths)
         token = self.byte_ranks[np.frombuffer(b"\0".join(words) + b"\0", np.uint8)]
         token[ends - 1] = -1
-        after, before = np.arange(1, len(token) + 1), np.arange(-1, len(token) - 1)
-        owner = np.repeat(np.arange(len(words)), lengths)
+        after, before = np.arange(1, len(token) + 1, dtype=np.int32), np.arange(-1, len(token) - 1, dtype=np.int32)
+        owner = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
         alone: set[int] = set()
 
         places: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
@@ -112,9 +114,11 @@ class MergeReplay:
                         heapq.heappush(order, rank)
                     places[rank].append((at[start:end], pairs[start:end]))
 
-        first = self._pair(token[:-1], token[1:])
-        first[token[1:] < 0] = -1
-        note(np.arange(len(first)), first, self._merge_ranks(first))
+        for start in range(0, len(token) - 1, NOTED_PLACES):
+            at = np.arange(start, min(start + NOTED_PLACES, len(token) - 1), dtype=np.int32)
+            first = self._pair(token[at], token[at + 1])
+            first[token[at + 1] < 0] = -1
+            note(at, first, self._merge_ranks(first))
         while order:
             rank = heapq.heappop(order)
             noted = places.pop(rank)
@@ -173,8 +177,8 @@ class TextEncoder:
         # across the end of such a stretch, so each can be encoded apart from its surroundings.
         self.stretches = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
         self.stretch_end = re.compile(f"(?<=[^{WHITE_SPACE}])(?=[{WHITE_SPACE}])")
+        # Stretches and the words they split into, together: a word that stands alone is split no further.
         self.encoded: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
 
     def _parts(self, text: str) -> Iterator[str]:
         """The text in parts of about ``PART_CHARS`` characters that end where a stretch ends."""
@@ -191,12 +195,11 @@ class TextEncoder:
         cuts = [0, *(np.flatnonzero(np.diff(stops)) + 1).tolist(), len(stretches)]
         for start, stop in zip(cuts, cuts[1:], strict=False):
             pieces = [self.split.findall(stretch) for stretch in stretches[start:stop]]
-            words = list({word for found in pieces for word in found}.difference(self.words))
-            self.words.update(zip(words, self.replay.encode_words([word.encode() for word in words]), strict=True))
+            words = list({word for found in pieces for word in found}.difference(self.encoded))
+            self.encoded.update(zip(words, self.replay.encode_words([word.encode() for word in words]), strict=True))
             for stretch, found in zip(stretches[start:stop], pieces, strict=True):
-                self.encoded[stretch] = b"".join([self.words[word] for word in found])
-            if len(self.words) > REMEMBERED_STRETCHES:
-                self.words.clear()
+                if len(found) > 1:
+                    self.encoded[stretch] = b"".join([self.encoded[word] for word in found])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit integers; null counts as empty.
