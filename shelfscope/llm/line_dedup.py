@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.tables import read_table, stored
+from shelfscope.llm.tables import marked, read_table, stored
 
 # Shorter passages, such as a signature, are left where they are.
 LEAST_PASSAGE_CHARS = 80
@@ -106,7 +106,7 @@ def _repeated(source: DataFrame, spans: DataFrame, name: str) -> DataFrame:
     shared = spans.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
     likely = _by_text(spans.join(shared, "digest", "left_semi"), f"likely-{name}", *_SPAN)
     shape = source.select("text_id", *(F.lit(0).cast("long").alias(column) for column in _SPAN), F.lit("").alias("lines")).schema
-    texts = source.join(likely, "text_id").select("text_id", "text", "spans").mapInArrow(_texts, shape)
+    texts = marked(source, likely, "text_id").filter("listed").join(likely, "text_id").select("text_id", "text", "spans").mapInArrow(_texts, shape)
     texts = stored(texts.withColumn("place", F.struct("text_id", *_SPAN[:-1])), f"{name}-texts")
     # Grouping by the text itself compares the bytes of places with equal digests.
     first = texts.groupBy("digest", "lines").agg(F.min("place").alias("first"))
@@ -167,7 +167,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     overlaps = F.col("first.text_id") == F.col("text_id")
     pairs = pairs.withColumn("start", F.when(overlaps, F.greatest("start", "first.stop")).otherwise(F.col("start")))
     gone = chunks.select("text_id", "start", "stop").unionByName(pairs.select("text_id", "start", "stop"))
-    joined = keyed.join(_by_text(gone, "cuts", "start", "stop"), "text_id", "left").select("row", "text", "spans")
+    cuts = _by_text(gone, "cuts", "start", "stop")
+    # Most texts lose nothing and stay where they are.
+    found = marked(keyed, cuts, "text_id")
+    joined = found.filter("listed").join(cuts, "text_id", "left").select("row", "text", "spans")
+    joined = joined.union(found.filter("NOT listed").select("row", "text", F.lit(None).cast(cuts.schema["spans"].dataType)))
     return joined.mapInArrow(_cut, joined.select("row", "text", F.lit(0).alias("n_removed")).schema)
 
 
