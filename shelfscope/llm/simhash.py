@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm.components import smallest_reachable
-from shelfscope.llm.tables import read_table, stored
+from shelfscope.llm.tables import marked, read_table, stored
 
 SHINGLE_WORDS = 4
 HASH_SEED = 42
@@ -142,8 +142,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
     A group without any id keeps its first row by text. Rows that share the smallest id count as one.
     """
-    printed = stored(with_fingerprint(docs.select(F.struct("*").alias("row"), "doc_id", "text")).drop("text"), "printed-documents")
-    groups = group_fingerprints(printed.select(F.col("doc_id").alias("id"), "fingerprint"))
-    first = printed.join(groups, "fingerprint").filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    order = Window.partitionBy("component").orderBy(F.xxhash64("row"))
-    return first.withColumn("place", F.row_number().over(order)).filter("place = 1").select("row.*")
+    keyed = docs.select(F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64(F.struct("*")).alias("row_hash")).alias("key"))
+    printed = stored(with_fingerprint(keyed.select("key", "row.text")).drop("text"), "printed-documents")
+    groups = group_fingerprints(printed.select(F.col("key.doc_id").alias("id"), "fingerprint"))
+    order = Window.partitionBy("component").orderBy(~F.col("key.doc_id").eqNullSafe(F.col("component_id")), "key.row_hash")
+    placed = stored(printed.join(groups, "fingerprint").select("key", F.row_number().over(order).alias("place")), "placed-documents")
+    # Copies of a whole row share its key, so the key of a first row may be among the others too.
+    found = marked(keyed, placed.filter("place > 1"), "key")
+    again = found.filter("listed").join(placed.filter("place = 1").select("key"), "key").groupBy("key").agg(F.first("row").alias("row"))
+    return found.filter("NOT listed").select("row.*").union(again.select("row.*"))
