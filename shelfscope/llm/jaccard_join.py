@@ -5,8 +5,9 @@
 * The rest are indexed by their rarest shared shingles. Two sets that are alike share one of these, and where it
   stands in both bounds how much else they can share. Lists are cut into blocks by that position, and whole blocks
   are skipped.
-* Answers are derived from those of a similar set. Every set is first compared with the first heads of its lists.
-  Sets alike to one head are linked through it, so a group of near copies takes a few comparisons for each member.
+* Answers are derived from those of a similar set. The head of a list is the set made most of what others share, such
+  as the text that near copies were made from. Every set is first compared with the foremost heads of its lists. Sets
+  alike to one head are linked through it, so a group of near copies takes a few comparisons for each member.
   Only sets that are still apart are compared with each other, and the distance of both to a common head tells most
   pairs that cannot be alike.
 """
@@ -184,14 +185,30 @@ def index_lists(sets: DataFrame) -> DataFrame:
     """The index: each set under its rarest shingles that other sets share, with what may follow them.
 
     ``place`` is the shingle's position in the set's order, ``rest`` the number of shared shingles behind it.
+    ``central`` is high for a set made of what many sets share: in a group of near copies, for the least changed one.
     """
     single = sets.select("node", F.explode("shingles").alias("shingle"))
     found = single.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1")
     ordered = single.join(found, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("shared"))
     ordered = ordered.join(sets.select("node", F.size("shingles").alias("n")), "node")
     length = F.size("shared") - F.ceil(F.col("n") * LEAST_PERCENT / 100).cast("int") + 1
-    indexed = ordered.filter(length > 0).select("node", "n", F.size("shared").alias("m"), F.posexplode(F.slice("shared", F.lit(1), length)).alias("place", "one"))
-    return indexed.select(F.col("one.shingle").alias("shingle"), "node", "n", "place", (F.col("m") - F.col("place") - 1).alias("rest"))
+    # The cosine between the set and the sum of all sets, but for a constant.
+    central = F.aggregate("shared.sets", F.lit(0).cast("long"), lambda total, sets: total + sets) / F.sqrt("n")
+    indexed = ordered.filter(length > 0).select("node", "n", central.alias("central"), F.size("shared").alias("m"), F.posexplode(F.slice("shared", F.lit(1), length)).alias("place", "one"))
+    return indexed.select(F.col("one.shingle").alias("shingle"), "node", "n", "central", "place", (F.col("m") - F.col("place") - 1).alias("rest"))
+
+
+def open_pairs(entries: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of listed sets in different groups that may be alike, once for each list that shows them."""
+    blocks = entries.groupBy("shingle", "root", "block").agg(F.min("n").alias("least_n"), F.max("rest").alias("most_rest"))
+    small = entries.filter("root != largest").select("shingle", *(F.col(name).alias(f"own_{name}") for name in ("node", "n", "rest", "root", "distance")))
+    reach = _alike(F.least("own_rest", "most_rest") + 1, F.col("own_n"), F.col("least_n"))
+    open_blocks = small.join(blocks, "shingle").filter((F.col("root") != F.col("own_root")) & reach).drop("least_n", "most_rest")
+    pairs = open_blocks.join(entries.drop("place", "largest"), ["shingle", "root", "block"])
+    # By the triangle inequality, sets that are alike are about as far from the head as each other.
+    apart = F.coalesce(F.abs(F.col("own_distance") - F.col("distance")), F.lit(0.0)) > 1 - LEAST_PERCENT / 100 + 1e-9
+    pairs = pairs.filter(_alike(F.least("own_rest", "rest") + 1, F.col("own_n"), F.col("n")) & ~apart)
+    return pairs.select(F.least("own_node", "node").alias("a"), F.greatest("own_node", "node").alias("b"))
 
 
 def similar_sets(sets: DataFrame) -> DataFrame:
@@ -200,11 +217,11 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     Pairs that other links join already may be left out, so the links give the same groups as all alike pairs.
     """
     index = stored(index_lists(sets), "shingle-index")
-    heads = index.groupBy("shingle").agg(F.min_by(F.struct("node", "n"), "node").alias("head"), F.count("*").alias("sets")).filter("sets > 1")
-    listed = index.join(heads.drop("sets"), "shingle").select("*", F.col("head.node").alias("a"), F.col("head.n").alias("head_n")).drop("head")
+    heads = index.groupBy("shingle").agg(F.max(F.struct("central", "node", "n")).alias("head"), F.count("*").alias("sets")).filter("sets > 1")
+    listed = index.join(heads.drop("sets"), "shingle").select("*", F.col("head.node").alias("a"), F.col("head.n").alias("head_n"), F.col("head.central").alias("head_central")).drop("head")
     possible = _alike(F.least("n", "head_n"), F.col("n"), F.col("head_n")) & (F.col("node") != F.col("a"))
-    first = listed.filter(possible).groupBy(F.col("node").alias("b")).agg(F.sort_array(F.collect_set("a")).alias("heads"))
-    first = first.select(F.explode(F.slice("heads", 1, FIRST_HEADS)).alias("a"), "b")
+    first = listed.filter(possible).groupBy(F.col("node").alias("b")).agg(F.sort_array(F.collect_set(F.struct("head_central", "a")), asc=False).alias("heads"))
+    first = first.select(F.explode(F.slice("heads.a", 1, FIRST_HEADS)).alias("a"), "b")
     near = stored(_compared(first, sets), "compared-with-heads")
     links = near.filter("alike").select("a", "b")
 
@@ -217,15 +234,7 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     # Of two sets in different groups one at least is not in the largest group of the list.
     largest = counts.groupBy("shingle").agg(F.max_by("root", F.struct("sets", "root")).alias("largest"), F.count("*").alias("groups")).filter("groups > 1")
     entries = stored(entries.join(largest.drop("groups"), "shingle").withColumn("block", F.floor(F.col("place") / BLOCK_PLACES)), "open-lists")
-    blocks = entries.groupBy("shingle", "root", "block").agg(F.min("n").alias("least_n"), F.max("rest").alias("most_rest"))
-    small = entries.filter("root != largest").select("shingle", *(F.col(name).alias(f"own_{name}") for name in ("node", "n", "rest", "root", "distance")))
-    reach = _alike(F.least("own_rest", "most_rest") + 1, F.col("own_n"), F.col("least_n"))
-    open_blocks = small.join(blocks, "shingle").filter((F.col("root") != F.col("own_root")) & reach).drop("least_n", "most_rest")
-    pairs = open_blocks.join(entries.drop("place", "largest"), ["shingle", "root", "block"])
-    # By the triangle inequality, sets that are alike are about as far from the head as each other.
-    apart = F.coalesce(F.abs(F.col("own_distance") - F.col("distance")), F.lit(0.0)) > 1 - LEAST_PERCENT / 100 + 1e-9
-    pairs = pairs.filter(_alike(F.least("own_rest", "rest") + 1, F.col("own_n"), F.col("n")) & ~apart)
-    pairs = pairs.select(F.least("own_node", "node").alias("a"), F.greatest("own_node", "node").alias("b")).distinct()
+    pairs = open_pairs(entries).distinct()
     return links.union(_compared(pairs, sets).filter("alike").select("a", "b"))
 
 

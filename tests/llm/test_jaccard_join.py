@@ -48,3 +48,22 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, write_documents, odd_rows
 
 def test_an_empty_table_has_no_groups(spark, write_documents):
     assert jaccard_join.document_components(spark, write_documents([])).collect() == []
+
+
+def test_near_copies_are_compared_with_the_least_changed_one_and_not_with_each_other(spark, write_documents, monkeypatch):
+    draw, compared = random.Random(3), []
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return compare(pairs, sets)
+
+    compare = jaccard_join._compared
+    monkeypatch.setattr(jaccard_join, "_compared", counted)
+    words = [f"w{at}" for at in range(150)]
+    rows = [(500, " ".join(words), None, None)]
+    for doc_id in range(200):  # copies with three changed words: alike to the text above, but seldom to each other
+        changed = {at: f"changed{doc_id}" for at in draw.sample(range(150), 3)}
+        rows.append((doc_id, " ".join(changed.get(at, word) for at, word in enumerate(words)), None, None))
+    found = jaccard_join.document_components(spark, write_documents(rows)).collect()
+    assert {row.component_id for row in found} == {0}
+    assert sum(compared) <= (jaccard_join.FIRST_HEADS + 1) * len(rows)
