@@ -292,5 +292,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str,
     learns from the documents themselves.
     """
     model = train_on_documents(docs)
-    known = identify(docs.select(F.struct("*").alias("row"), "text"), model)
-    return known.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select("row.*")
+    # The text goes to Python once, not a second time inside its row.
+    others = F.struct(*(name for name in docs.columns if name != "text")).alias("row")
+    known = identify(docs.select(others, "text"), model)
+    known = known.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score))
+    return known.select(*(F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns))

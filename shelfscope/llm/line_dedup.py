@@ -116,7 +116,7 @@ def _repeated(source: DataFrame, spans: DataFrame, name: str) -> DataFrame:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, removed = [], []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
+        for text, spans in zip(batch.column("row").field("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
             cuts = passages([(span["start"], span["stop"]) for span in spans or ()])
             if cuts:
                 text = "".join(text[before:start] for before, start in zip([0, *(stop for _, stop in cuts)], [*(start for start, _ in cuts), None], strict=True))
@@ -153,8 +153,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     ``n_removed``, the number of passages cut. A null text stays null. Rows equal in id and text are
     treated alike.
     """
-    keyed = docs.select(F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("text_id"), "text")
-    source = keyed.select("text_id", "text")
+    text_id = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("text_id")
+    source = docs.select(text_id, "text")
     shape = source.select("text_id", *(F.lit(0).cast("long").alias(column) for column in _SPAN), F.lit(True).alias("whole")).schema
     spans = stored(source.mapInArrow(_spans, shape), "line-spans")
 
@@ -168,11 +168,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     pairs = pairs.withColumn("start", F.when(overlaps, F.greatest("start", "first.stop")).otherwise(F.col("start")))
     gone = chunks.select("text_id", "start", "stop").unionByName(pairs.select("text_id", "start", "stop"))
     cuts = _by_text(gone, "cuts", "start", "stop")
-    # Most texts lose nothing and stay where they are.
-    found = marked(keyed, cuts, "text_id")
-    joined = found.filter("listed").join(cuts, "text_id", "left").select("row", "text", "spans")
-    joined = joined.union(found.filter("NOT listed").select("row", "text", F.lit(None).cast(cuts.schema["spans"].dataType)))
-    return joined.mapInArrow(_cut, joined.select("row", "text", F.lit(0).alias("n_removed")).schema)
+    # Most texts lose nothing: they stay where they are and need no Python, whose batches take memory beside the heap.
+    found = marked(docs.select(F.struct("*").alias("row"), text_id), cuts, "text_id")
+    untouched = found.filter("NOT listed").select("row", "row.text", F.lit(0).alias("n_removed"))
+    joined = found.filter("listed").join(cuts, "text_id", "left").select("row", "spans")
+    return joined.mapInArrow(_cut, untouched.schema).union(untouched)
 
 
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,3 +86,19 @@ def test_chunks_do_not_depend_on_what_stands_before():
     known, shifted = ends(lines), ends([draw.getrandbits(64) for _ in range(7)] + lines)
     assert len(known) > 20 and {end for end in known ^ shifted if end < 350} == set()
     assert all(size > 1 for size in [line_dedup.chunks_of(lines).count(chunk) for chunk in range(len(known))])
+
+
+def test_only_texts_that_may_lose_lines_are_cut_in_python(spark, write_documents, monkeypatch):
+    seen, cut = spark.sparkContext.accumulator(0), line_dedup._cut
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield from cut(iter([batch]))
+
+    monkeypatch.setattr(line_dedup, "_cut", counted)
+    own = [f"{_line(f'{doc}-a')}\n{_line(f'{doc}-b')}" for doc in range(60)]
+    rows = [(doc, text, None, None) for doc, text in enumerate([*own, own[0], None])]
+    found = {row.doc_id: (row.text, row.n_removed) for row in line_dedup.deduplicated_documents(spark, write_documents(rows)).collect()}
+    assert found == {**{doc: (text, 0) for doc, text in enumerate(own)}, 60: ("", 1), 61: (None, 0)}
+    assert 1 <= seen.value <= 5
